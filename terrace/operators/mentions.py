@@ -31,8 +31,15 @@ def filter_tagged(df: DataFrame) -> DataFrame:
 
 
 def tagged_posts(df: DataFrame, vocab: Vocabulary, text: str = "text") -> DataFrame:
-    """Posts holding a vocabulary hashtag, with ``matched_hashtag``."""
-    return filter_tagged(extract_tag(df, vocab, text))
+    """Posts holding a vocabulary hashtag, with ``matched_hashtag``.
+
+    Matching is a generator that yields a post's leftmost tag, or nothing for
+    an untagged post. A filter on a projected match would be pushed down as a
+    copy of the regex, running it twice per post; rows generated here cannot
+    be filtered below the generator, so the regex runs once.
+    """
+    match = F.filter(F.array(vocab.first_tag(text)), lambda m: F.length(m) > 0)
+    return df.select("*", F.explode(match).alias("matched_hashtag"))
 
 
 def untagged_posts(df: DataFrame, vocab: Vocabulary, text: str = "text") -> DataFrame:
@@ -100,9 +107,11 @@ def all_tag_counts(posts: DataFrame, vocab: Vocabulary, text: str = "text") -> D
 
     Each post explodes into its distinct teams only (a handful), carrying its
     occurrence count and whether the team came first, so a single partial
-    aggregation gives all three figures.
+    aggregation gives all three figures. Untagged posts explode into nothing;
+    there is deliberately no filter on the match, which Spark would push down
+    as a second evaluation of the regex.
     """
-    listed = _team_list(posts.select(text), vocab, text).where(F.size("_teams") > 0)
+    listed = _team_list(posts.select(text), vocab, text)
     per_team = listed.select(
         F.explode(
             F.transform(
@@ -130,7 +139,7 @@ def team_cooccurrence(posts: DataFrame, vocab: Vocabulary, text: str = "text") -
     """
     listed = _team_list(posts.select(text), vocab, text).select(
         F.array_sort(F.array_distinct("_teams")).alias("s")
-    ).where(F.size("s") > 1)
+    )
     pairs = listed.select(
         F.explode(
             F.flatten(
@@ -149,7 +158,7 @@ def team_cooccurrence(posts: DataFrame, vocab: Vocabulary, text: str = "text") -
 
 def hashtag_frequencies(posts: DataFrame, vocab: Vocabulary, text: str = "text") -> DataFrame:
     """Every hashtag, lowercased: ``hashtag, count, posts, in_vocabulary``."""
-    listed = posts.select(any_hashtags(text).alias("h")).where(F.size("h") > 0)
+    listed = posts.select(any_hashtags(text).alias("h"))
     per_tag = listed.select(
         F.explode(
             F.transform(

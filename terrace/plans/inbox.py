@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from terrace.operators import inbox as IB
 from terrace.operators import mentions as M
 from terrace.plans.workspace import run_folder
-from terrace.sources.tables import read_table, read_vocabulary
+from terrace.sources.tables import read_text_table, read_vocabulary
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "inbox_lines")
+    return read_text_table(spark, folder, "inbox_lines")
 
 
 def parse_inbox_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,13 +17,13 @@ from terrace.operators import mentions as M
 from terrace.operators.ranking import rank_all, rank_within, top_k
 from terrace.plans.workspace import run_folder
 from terrace.sources.snapshots import read_latest, write_version
-from terrace.sources.tables import read_table, read_vocabulary
+from terrace.sources.tables import read_table, read_text_table, read_vocabulary
 
 POST_ROW = ["file_name", *POST_COLUMNS]
 
 
 def _posts(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "tweets")
+    return read_text_table(spark, folder, "tweets")
 
 
 def extract_first_tag(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,10 +164,17 @@ def user_team_affinity(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def approx_distinct_users_per_team(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct accounts tagging each team (HyperLogLog++): ``team, users``."""
+def approx_distinct_users_per_team(spark: SparkSession, folder: str, lg_entries: int = 14) -> DataFrame:
+    """Estimated distinct accounts tagging each team, from theta sketches: ``team, users``.
+
+    A sketch per team holds at most 2^``lg_entries`` hashes, exact below that
+    many accounts and within about 0.8 % above it; sketches merge across
+    tasks, so a team with a third of all posts is summarized in every task
+    before the shuffle.
+    """
     enriched = _enriched(spark, folder, "user")
-    return enriched.groupBy("team").agg(F.approx_count_distinct("user", rsd).cast("double").alias("users"))
+    sketch = F.theta_sketch_agg("user", lg_entries)
+    return enriched.groupBy("team").agg(F.theta_sketch_estimate(sketch).cast("double").alias("users"))
 
 
 def distinct_post_mentions(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from terrace.functions.posts import POST_COLUMNS, parse_post_time, utc_micros_of_local
 from terrace.plans.workspace import run_folder
-from terrace.sources.tables import read_table, read_vocabulary
+from terrace.sources.tables import read_table, read_text_table, read_vocabulary
 
 POST_ROW = ["file_name", *POST_COLUMNS]
 HOUR_MICROS = 3_600_000_000
 
 
 def _posts(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "tweets")
+    return read_text_table(spark, folder, "tweets")
 
 
 def _rows_per_file(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from terrace.operators import mentions as M
 from terrace.operators.ranking import attach_row, rank_within
 from terrace.plans.workspace import run_folder
-from terrace.sources.tables import read_table, read_vocabulary
+from terrace.sources.tables import read_table, read_text_table, read_vocabulary
 
 KEYS = ["team", "country"]
 
@@ -75,7 +75,7 @@ def rankings_per_batch(spark: SparkSession, folder: str) -> DataFrame:
     vocab = read_vocabulary(spark, folder)
     listing = read_table(spark, folder, "drop_files")
     batches = file_batches(listing)
-    posts = read_table(spark, folder, "tweets").select("file_name", "text", "country")
+    posts = read_text_table(spark, folder, "tweets").select("file_name", "text", "country")
     enriched = M.enrich_posts(posts, vocab).join(batches, "file_name")
     deltas = M.mention_counts(enriched, ["batch_id", *KEYS])
     last = batches.agg(F.max("batch_id").alias("_last"))

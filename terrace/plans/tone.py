@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from terrace.operators.synth import synthesize_posts
 from terrace.operators.tone import fit_tone_model, predict_tone
 from terrace.plans.generate import DEFAULT_BASE, materials
-from terrace.sources.tables import read_table, read_vocabulary
+from terrace.sources.tables import read_text_table, read_vocabulary
 
 TRAINING_SEED = 7
 TRAINING_ROWS = 20_000
@@ -23,6 +23,6 @@ def train_tone_model(spark: SparkSession, folder: str, rows: int = TRAINING_ROWS
 def tone_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted tone of every post with non-empty text: ``file_name, id, text, tone``."""
     model = train_tone_model(spark, folder)
-    posts = read_table(spark, folder, "tweets").select("file_name", "id", "text")
+    posts = read_text_table(spark, folder, "tweets").select("file_name", "id", "text")
     posts = posts.where(F.length("text") > 0)
     return predict_tone(model, posts, read_vocabulary(spark, folder))

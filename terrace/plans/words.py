@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from terrace.functions import text as T
 from terrace.operators import text as TX
 from terrace.operators.ranking import attach_row, rank_within
-from terrace.sources.tables import read_table
+from terrace.sources.tables import read_text_table
 
 LINE_KEYS = ["file_name", "line_no"]
 
@@ -25,11 +25,11 @@ TOP_TERMS_SUMMARY_SIZE = 1 << 17
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "text_lines")
+    return read_text_table(spark, folder, "text_lines")
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "documents").select("doc_id", "text")
+    return read_text_table(spark, folder, "documents").select("doc_id", "text")
 
 
 def tokenize_words(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,10 +103,16 @@ def word_term_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return TX.word_term_gaps(_lines(spark, folder), "value", keep=LINE_KEYS)
 
 
-def approx_distinct_terms(spark: SparkSession, folder: str, rsd: float = 0.005) -> DataFrame:
-    """Estimated number of distinct terms (HyperLogLog++): ``distinct_terms``."""
+def approx_distinct_terms(spark: SparkSession, folder: str, lg_entries: int = 16) -> DataFrame:
+    """Estimated number of distinct terms from a theta sketch: ``distinct_terms``.
+
+    Each task keeps at most 2^``lg_entries`` hashes (512 KiB by default), so
+    memory stays bounded at any scale; the estimate is exact below that many
+    distinct terms and within about 1/sqrt(2^lg_entries) (0.4 %) above it.
+    """
     toks = TX.terms(_lines(spark, folder), "value")
-    return toks.agg(F.approx_count_distinct("token", rsd).cast("double").alias("distinct_terms"))
+    sketch = F.theta_sketch_agg("token", lg_entries)
+    return toks.agg(F.theta_sketch_estimate(sketch).cast("double").alias("distinct_terms"))
 
 
 def approx_top_terms(spark: SparkSession, folder: str, k: int = 50) -> DataFrame:
