@@ -61,3 +61,10 @@ def same_multiset(left: list[tuple], right: list[tuple]) -> tuple[bool, str]:
     only_a = list((a - b).elements())[:5]
     only_b = list((b - a).elements())[:5]
     return False, f"{sum(a.values())} vs {sum(b.values())} rows; only left: {only_a}; only right: {only_b}"
+
+
+def plan_text(df) -> str:
+    """The formatted physical plan of a DataFrame, as ``explain("formatted")`` prints it."""
+    jvm = df.sparkSession.sparkContext._jvm
+    mode = jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return df._jdf.queryExecution().explainString(mode)
