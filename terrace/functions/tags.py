@@ -11,9 +11,10 @@ its size, and compiled into one case-insensitive alternation (matched by the
 JVM regex engine, never through a SQL string literal, so ``\\w``-style escapes
 cannot be mangled) and one literal tag-to-team map. Both are constants inside
 the plan: no join, no shuffle, and the expressions stay in generated code.
-Vocabularies above the cap are refused with an explicit error rather than
-inlined; :func:`terrace.operators.mentions.first_tag_by_join` is the
-join-based way for those.
+Vocabularies above the cap raise :class:`VocabularyTooLarge` rather than
+being inlined; the leaderboard jobs then switch to
+:func:`terrace.operators.mentions.enrich_posts_by_join`, which equi-joins
+each post's hashtags to the vocabulary table instead.
 """
 
 from __future__ import annotations
@@ -35,6 +36,10 @@ ANY_HASHTAG = rf"(?<![{WORD_CHAR}])#[{WORD_CHAR}]+"
 MAX_INLINE_TAGS = 5000
 
 
+class VocabularyTooLarge(ValueError):
+    """The vocabulary has more tags than can be inlined into a plan."""
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """Tag-to-team vocabulary compiled into plan constants.
@@ -62,7 +67,7 @@ class Vocabulary:
             cols.append(F.col(country_col).alias("country"))
         rows = teams.select(*cols).where(F.col(tag_col).isNotNull()).limit(max_tags + 1).collect()
         if len(rows) > max_tags:
-            raise ValueError(
+            raise VocabularyTooLarge(
                 f"vocabulary holds more than {max_tags} tags; use the join-based matcher"
             )
         rows = sorted(rows, key=lambda r: r["tag"])

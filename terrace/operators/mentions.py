@@ -213,3 +213,9 @@ def first_tag_by_join(
         ),
         F.col("_m.team").alias("team"),
     )
+
+
+def enrich_posts_by_join(posts: DataFrame, vocabulary: DataFrame, text: str = "text") -> DataFrame:
+    """:func:`enrich_posts` for vocabularies too large to inline, through a join."""
+    matched = first_tag_by_join(posts, vocabulary, text)
+    return default_country(matched.where(F.length("matched_hashtag") > 0))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.functions.posts import POST_COLUMNS
+from terrace.functions.tags import VocabularyTooLarge
 from terrace.operators import mentions as M
 from terrace.operators.ranking import rank_all, rank_within, top_k
 from terrace.plans.workspace import run_folder
@@ -65,8 +66,12 @@ def enriched_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _enriched(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
-    vocab = read_vocabulary(spark, folder)
-    posts = _posts(spark, folder).select(*({"text", "country"} | set(cols)))
+    """Tagged posts with team and country key; a join replaces the inline match for huge vocabularies."""
+    posts = _posts(spark, folder).select(*sorted({"text", "country"} | set(cols)))
+    try:
+        vocab = read_vocabulary(spark, folder)
+    except VocabularyTooLarge:
+        return M.enrich_posts_by_join(posts, read_table(spark, folder, "teams"))
     return M.enrich_posts(posts, vocab)
 
 

@@ -121,3 +121,14 @@ def test_hashtag_frequencies(spark):
     vocab = Vocabulary(tags=("brenn", "vaskor"), teams=("Brenn", "Vaskor"))
     got = {(r.hashtag, r["count"], r.posts, r.in_vocabulary) for r in M.hashtag_frequencies(df, vocab).collect()}
     assert got == {("#brenn", 2, 2, True), ("#vaskor", 1, 1, True), ("#vask_fc", 1, 1, False), ("#lunesse", 1, 1, False)}
+
+
+def test_join_enrichment_equals_inline_enrichment(spark):
+    folder = data_dir("odd")
+    vocab = read_vocabulary(spark, folder)
+    posts = read_table(spark, folder, "tweets").select("id", "text", "country")
+    inline = M.enrich_posts(posts, vocab).select("id", "text", "country", "matched_hashtag", "team")
+    joined = M.enrich_posts_by_join(posts, read_table(spark, folder, "teams")).select(
+        "id", "text", "country", "matched_hashtag", "team"
+    )
+    assert inline.exceptAll(joined).count() == 0 and joined.exceptAll(inline).count() == 0
