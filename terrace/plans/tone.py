@@ -26,3 +26,21 @@ def tone_classifier(spark: SparkSession, folder: str) -> DataFrame:
     posts = read_text_table(spark, folder, "tweets").select("file_name", "id", "text")
     posts = posts.where(F.length("text") > 0)
     return predict_tone(model, posts, read_vocabulary(spark, folder))
+
+
+def tone_mix_per_team(spark: SparkSession, folder: str) -> DataFrame:
+    """How each team is talked about: ``team, posts, praise, criticism, neutral`` (post counts).
+
+    Tagged posts are scored by the tone model and counted per team in one
+    aggregation; the three tone columns add up to ``posts``.
+    """
+    from terrace.operators import mentions as M
+
+    vocab = read_vocabulary(spark, folder)
+    model = train_tone_model(spark, folder)
+    posts = read_text_table(spark, folder, "tweets").select("text", "country")
+    scored = predict_tone(model, M.lookup_team(M.tagged_posts(posts, vocab), vocab), vocab)
+    return scored.groupBy("team").agg(
+        F.count(F.lit(1)).alias("posts"),
+        *[F.count_if(F.col("tone") == t).alias(t) for t in ("praise", "criticism", "neutral")],
+    )

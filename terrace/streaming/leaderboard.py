@@ -26,6 +26,20 @@ from terrace.sources.csv_posts import read_posts_stream
 
 KEYS = M.LEADERBOARD_KEYS
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed) unless a provider is set.
+
+    The default provider holds all state in executor memory; a deduplicating
+    stream remembers every post it has seen, which outgrows memory at scale.
+    A checkpoint records its provider, so a restarted query keeps its own.
+    """
+    if spark.conf.get(STATE_PROVIDER, None) is None:
+        spark.conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)
+
 
 def enriched_stream(spark: SparkSession, src: str, vocab: Vocabulary, max_files: int | None = 1) -> DataFrame:
     """Tagged posts of newly dropped files, with ``team`` and a defaulted ``country``."""
@@ -81,6 +95,7 @@ def start_leaderboard(
     processing-time trigger fires every ``trigger_seconds``.
     """
     if dedupe:
+        prefer_rocksdb_state(spark)
         posts = read_posts_stream(spark, src, max_files).select(*POST_COLUMNS)
         totals = deduplicated_counts(posts, vocab)
     else:

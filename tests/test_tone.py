@@ -36,3 +36,13 @@ def test_tone_accuracy_and_team_invariance(spark):
     b = predict_tone(model, swapped, vocab).select("id", F.col("tone").alias("b"))
     same = a.join(b, "id").agg(F.avg((F.col("a") == F.col("b")).cast("double"))).first()[0]
     assert same >= 0.95
+
+
+def test_tone_mix_adds_up(spark):
+    from terrace.plans.tone import tone_mix_per_team
+
+    folder = data_dir("sf0.001")
+    rows = tone_mix_per_team(spark, folder).collect()
+    assert rows
+    for r in rows:
+        assert r.praise + r.criticism + r.neutral == r.posts
