@@ -60,3 +60,18 @@ def parse_int32(value: Column | str) -> Column:
     """A 32-bit int when the text is an optional sign and digits that fit, else null."""
     v = _col(value)
     return F.when(v.rlike(INT_TEXT), v.try_cast("int"))
+
+
+def post_time_micros(value: Column | str) -> Column:
+    """Epoch microseconds of a valid post time, or null."""
+    return F.unix_micros(parse_post_time(value))
+
+
+def valid_post_times(value: Column | str) -> Column:
+    """A generator input: one epoch-microsecond value for a valid post time, none otherwise.
+
+    Used with ``explode`` so that rows without a valid time are dropped by
+    the generator itself: a filter on a projected parse would be pushed down
+    as a second copy of the parse.
+    """
+    return F.filter(F.array(post_time_micros(value)), lambda t: t.isNotNull())

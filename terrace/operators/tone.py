@@ -37,7 +37,7 @@ def masked_text(text: Column | str, vocab: Vocabulary) -> Column:
     return F.regexp_replace(no_tags, rf"(?iu)(?<![\p{{L}}\p{{N}}])(?:{names})(?![\p{{L}}\p{{N}}])", " ")
 
 
-def tone_pipeline() -> Pipeline:
+def tone_model_stages() -> Pipeline:
     """Tokenize masked text, hash unigrams and bigrams, fit a multinomial naive Bayes model."""
     tokens = RegexTokenizer(inputCol="_masked", outputCol="_tokens", pattern=r"[^\p{L}\p{N}']+", toLowercase=True)
     bigrams = NGram(n=2, inputCol="_tokens", outputCol="_bigrams")
@@ -54,7 +54,7 @@ def fit_tone_model(labelled: DataFrame, vocab: Vocabulary, text: str = "text") -
     train = labelled.select(masked_text(text, vocab).alias("_masked"), index.cast("double").alias("_label"))
     train = train.where(F.col("_label") >= 0).persist()
     try:
-        return tone_pipeline().fit(train)
+        return tone_model_stages().fit(train)
     finally:
         train.unpersist()
 

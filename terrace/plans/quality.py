@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrace.functions.posts import POST_COLUMNS, parse_post_time, utc_micros_of_local
+from terrace.functions.posts import POST_COLUMNS, parse_post_time, utc_micros_of_local, valid_post_times
 from terrace.plans.workspace import run_folder
 from terrace.sources.tables import read_table, read_text_table, read_vocabulary
 
@@ -88,7 +88,7 @@ def late_posts(spark: SparkSession, folder: str, window_hours: float = 1.0) -> D
     Columns: ``file_name, id, timestamp, modified_at, lag_seconds``.
     """
     posts = _posts(spark, folder).select("file_name", "id", "timestamp")
-    posts = posts.withColumn("_t", F.unix_micros(parse_post_time("timestamp"))).where(F.col("_t").isNotNull())
+    posts = posts.select("*", F.explode(valid_post_times("timestamp")).alias("_t"))
     listing = read_table(spark, folder, "drop_files").select("file_name", "modified_at")
     joined = posts.join(listing, "file_name")
     lag = (utc_micros_of_local("modified_at") - F.col("_t")).cast("double") / 1e6
@@ -107,7 +107,7 @@ def hourly_team_mentions(spark: SparkSession, folder: str) -> DataFrame:
 
     vocab = read_vocabulary(spark, folder)
     posts = _posts(spark, folder).select("timestamp", "text", "country")
-    timed = posts.withColumn("_t", F.unix_micros(parse_post_time("timestamp"))).where(F.col("_t").isNotNull())
+    timed = posts.select("*", F.explode(valid_post_times("timestamp")).alias("_t"))
     enriched = enrich_posts(timed, vocab)
     return enriched.groupBy(hour_of(F.col("_t")).alias("hour"), "team").agg(
         F.count(F.lit(1)).alias("mentions")
