@@ -96,7 +96,8 @@ def batch_rankings(spark: SparkSession, folder: str, out: str | None = None) ->
     """Publish every batch's ranking to ``out`` and return the published table."""
     target = out or run_folder(spark, "rankings")
     publish_rankings(rankings_per_batch(spark, folder), target)
-    return spark.read.parquet(target).select("batch_id", "rank", *KEYS, "mentions")
+    published = spark.read.parquet(target)
+    return published.select(F.col("batch_id").cast("long").alias("batch_id"), "rank", *KEYS, "mentions")
 
 
 def rank_movement(spark: SparkSession, folder: str) -> DataFrame:
