@@ -41,6 +41,27 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)
 
 
+def start_with_state_partitions(writer, spark: SparkSession, partitions: int | None):
+    """Start a stream whose state is split into ``partitions`` (fixed by its first checkpoint).
+
+    A stateful query takes its state partition count from the session when it
+    first starts and keeps it for the life of its checkpoint. A leaderboard's
+    keys (teams x countries) are few whatever the data volume, so a small count
+    avoids running hundreds of near-empty state tasks per micro-batch. The
+    query clones the session conf when it starts, so the caller's setting is
+    restored right after.
+    """
+    if partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def enriched_stream(spark: SparkSession, src: str, vocab: Vocabulary, max_files: int | None = 1) -> DataFrame:
     """Tagged posts of newly dropped files, with ``team`` and a defaulted ``country``."""
     posts = read_posts_stream(spark, src, max_files).select(*POST_COLUMNS)
@@ -88,11 +109,14 @@ def start_leaderboard(
     max_files: int | None = 1,
     available_now: bool = False,
     dedupe: bool = False,
+    state_partitions: int | None = 16,
 ) -> StreamingQuery:
     """Start the leaderboard: ``max_files`` new files per micro-batch, a ranking after each.
 
     ``available_now`` processes the backlog and stops by itself; otherwise a
-    processing-time trigger fires every ``trigger_seconds``.
+    processing-time trigger fires every ``trigger_seconds``. With ``dedupe``
+    the state remembers every distinct post, so it keeps the session's
+    partition count unless ``state_partitions`` is given.
     """
     if dedupe:
         prefer_rocksdb_state(spark)
@@ -109,7 +133,7 @@ def start_leaderboard(
         writer = writer.trigger(availableNow=True)
     elif trigger_seconds:
         writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
-    return writer.start()
+    return start_with_state_partitions(writer, spark, None if dedupe else state_partitions)
 
 
 def published_rankings(spark: SparkSession, out: str) -> DataFrame:
