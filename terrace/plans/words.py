@@ -118,14 +118,22 @@ def approx_distinct_terms(spark: SparkSession, folder: str, lg_entries: int = 16
 def approx_top_terms(spark: SparkSession, folder: str, k: int = 50) -> DataFrame:
     """The ``k`` most frequent terms from a bounded frequent-items summary: ``token, count``.
 
-    Each task keeps a fixed-size summary instead of an exact table of all
-    terms; summaries merge in the final aggregate.
+    Each task keeps a fixed-size frequent-items summary instead of an exact
+    table of all terms; the merged summary names ``4k`` candidates. A second
+    pass counts only those candidates (a broadcast semi-join against at most
+    ``4k`` strings), so the returned counts are exact for the returned terms
+    and no full count table is ever built, whatever the corpus size.
     """
     toks = TX.terms(_lines(spark, folder), "value")
-    top = toks.agg(F.expr(f"approx_top_k(token, {int(k)}, {TOP_TERMS_SUMMARY_SIZE})").alias("top"))
-    return top.select(F.explode("top").alias("t")).select(
-        F.col("t.item").alias("token"), F.col("t.count").cast("double").alias("count")
+    summary = toks.agg(
+        F.expr(f"approx_top_k(token, {4 * int(k)}, {TOP_TERMS_SUMMARY_SIZE})").alias("top")
     )
+    candidates = summary.select(F.explode("top.item").alias("token"))
+    counted = toks.join(F.broadcast(candidates), "token", "left_semi").groupBy("token").agg(
+        F.count(F.lit(1)).alias("count")
+    )
+    top = counted.orderBy(F.col("count").desc(), F.col("token").asc()).limit(int(k))
+    return top.select("token", F.col("count").cast("double").alias("count"))
 
 
 def document_top_terms(spark: SparkSession, folder: str) -> DataFrame:
