@@ -15,9 +15,17 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_text_table(spark, folder, "inbox_lines")
 
 
-def parse_inbox_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed records: ``file_name, line_no, id, timestamp, user, text, country``."""
-    return IB.parse_records(_lines(spark, folder))
+def parse_inbox_csv(spark: SparkSession, folder: str, quarantine_out: str | None = None) -> DataFrame:
+    """Typed records: ``file_name, line_no, id, timestamp, user, text, country``.
+
+    Fields map onto the fixed post schema; nothing is inferred. Malformed
+    lines go, with their file name and line number, to a quarantine table at
+    ``quarantine_out`` (a fresh folder under the shared checkpoint dir by
+    default).
+    """
+    lines = _lines(spark, folder)
+    IB.quarantine(lines).write.parquet(quarantine_out or run_folder(spark, "inbox_quarantine"))
+    return IB.parse_records(lines)
 
 
 def inbox_quarantine(spark: SparkSession, folder: str) -> DataFrame:
