@@ -85,13 +85,15 @@ class Vocabulary:
     # ----------------------------------------------------------------- patterns
     @property
     def pattern(self) -> str:
-        """Java regex matching one whole-word vocabulary hashtag, any ASCII case."""
+        """Java regex matching one whole-word vocabulary hashtag, any ASCII case.
+
+        The tags form a prefix tree (``brenn(?:low)?``), so matching at a '#'
+        costs the length of the tag, not the size of the vocabulary.
+        """
         if not self.tags:
             # Matches nothing: an empty alternation would match the empty string.
             return r"(?!)"
-        # Longest first keeps backtracking short; the boundary decides anyway.
-        alts = "|".join(re.escape(t) for t in sorted(self.tags, key=lambda t: (-len(t), t)))
-        return rf"(?<![{WORD_CHAR}])#(?i:{alts})(?![{WORD_CHAR}])"
+        return rf"(?<![{WORD_CHAR}])#(?i:{prefix_tree_pattern(self.tags)})(?![{WORD_CHAR}])"
 
     def tag_to_team(self) -> Column:
         """Literal map from '#tag' (lowercase) to the team display name."""
@@ -129,6 +131,28 @@ class Vocabulary:
         return h == F.lower(h)
 
 
+def prefix_tree_pattern(words: tuple[str, ...] | list[str]) -> str:
+    """A regex matching exactly ``words``, written as a prefix tree of alternations."""
+    tree: dict = {}
+    for w in words:
+        node = tree
+        for ch in w:
+            node = node.setdefault(ch, {})
+        node[""] = {}
+
+    def emit(node: dict) -> str:
+        ends = "" in node
+        branches = [re.escape(ch) + emit(child) for ch, child in sorted(node.items()) if ch != ""]
+        if not branches:
+            return ""
+        body = branches[0] if len(branches) == 1 else "(?:" + "|".join(branches) + ")"
+        if ends:
+            return (body if len(branches) > 1 else "(?:" + body + ")") + "?"
+        return body
+
+    return emit(tree)
+
+
 def any_hashtags(text: Column | str) -> Column:
     """Every hashtag of a text, lowercased, in order (vocabulary or not)."""
     return F.transform(F.regexp_extract_all(_col(text), F.lit(ANY_HASHTAG), 0), F.lower)
