@@ -132,3 +132,20 @@ def test_join_enrichment_equals_inline_enrichment(spark):
         "id", "text", "country", "matched_hashtag", "team"
     )
     assert inline.exceptAll(joined).count() == 0 and joined.exceptAll(inline).count() == 0
+
+
+def test_random_vocabularies_against_brute_force(spark):
+    """Random prefix-heavy vocabularies and texts: the compiled matcher equals a plain scan."""
+    import random
+
+    rng = random.Random(7)
+    alphabet = "abc"
+    for trial in range(4):
+        tags = sorted({"".join(rng.choice(alphabet) for _ in range(rng.randint(1, 4))) for _ in range(12)})
+        vocab = Vocabulary(tags=tuple(tags), teams=tuple(t.upper() for t in tags))
+        pieces = ["#", "##", " ", "x", "_", "!", "é", "A", "B", "c", "1"] + [f"#{t}" for t in tags]
+        texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 12))) for _ in range(400)]
+        df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+        got = {r.i: r.matched_hashtag for r in M.extract_tag(df, vocab).collect()}
+        want = {i: _brute_first_tag(t, set(tags)) for i, t in enumerate(texts)}
+        assert got == want, trial
