@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma followed by an even number of quotes up to the end of the line lies outside quotes.
-# Possessive quantifiers keep the JVM regex engine iterative on long lines.
-COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+# One field of a balanced line: it starts the line or follows a comma, and is made
+# of runs of characters other than comma and quote, and of quoted segments, which
+# may hold commas. Fields are found left to right in one pass; possessive
+# quantifiers keep the JVM regex engine from backtracking or recursing per
+# character on long lines.
+FIELD = r'(?:^|(?<=,))((?:[^,"]++|"[^"]*+")*+)'
 
 # A field that is one quoted string, inner quotes doubled.
 QUOTED_FIELD = r'^"((?:[^"]++|"")*+)"$'
@@ -43,8 +46,8 @@ def quotes_balanced(line: Column | str) -> Column:
 
 
 def raw_fields(line: Column | str) -> Column:
-    """Fields of a balanced line, still quoted, trailing empty fields kept."""
-    return F.split(_col(line), COMMA_OUTSIDE_QUOTES, -1)
+    """Fields of a balanced line split at commas outside quotes, still quoted; empty fields kept."""
+    return F.regexp_extract_all(_col(line), F.lit(FIELD), 1)
 
 
 def unquote(field: Column) -> Column:
