@@ -109,14 +109,16 @@ def start_leaderboard(
     max_files: int | None = 1,
     available_now: bool = False,
     dedupe: bool = False,
-    state_partitions: int | None = 16,
+    state_partitions: int | None = 8,
 ) -> StreamingQuery:
     """Start the leaderboard: ``max_files`` new files per micro-batch, a ranking after each.
 
     ``available_now`` processes the backlog and stops by itself; otherwise a
-    processing-time trigger fires every ``trigger_seconds``. With ``dedupe``
-    the state remembers every distinct post, so it keeps the session's
-    partition count unless ``state_partitions`` is given.
+    processing-time trigger fires every ``trigger_seconds``. The totals'
+    keys are few, so ``state_partitions`` is small by default. With
+    ``dedupe`` the state also remembers every distinct post and grows with
+    the data: size ``state_partitions`` to the expected number of posts
+    (``None`` keeps the session's shuffle partition count).
     """
     if dedupe:
         prefer_rocksdb_state(spark)
@@ -133,7 +135,7 @@ def start_leaderboard(
         writer = writer.trigger(availableNow=True)
     elif trigger_seconds:
         writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
-    return start_with_state_partitions(writer, spark, None if dedupe else state_partitions)
+    return start_with_state_partitions(writer, spark, state_partitions)
 
 
 def published_rankings(spark: SparkSession, out: str) -> DataFrame:
@@ -157,13 +159,16 @@ def drain_leaderboard(
     checkpoint: str,
     timeout_seconds: float | None = None,
     dedupe: bool = False,
+    state_partitions: int | None = 8,
 ) -> DataFrame:
     """Process every file already dropped, one per batch, stop, and return the last ranking.
 
     Started again on the same ``checkpoint`` it resumes: earlier totals are
     kept, finished files are skipped and only new files are read.
     """
-    query = start_leaderboard(spark, src, out, vocab, checkpoint, available_now=True, dedupe=dedupe)
+    query = start_leaderboard(
+        spark, src, out, vocab, checkpoint, available_now=True, dedupe=dedupe, state_partitions=state_partitions
+    )
     try:
         finished = query.awaitTermination(timeout_seconds) if timeout_seconds else query.awaitTermination()
         if finished is False:
