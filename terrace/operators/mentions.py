@@ -190,28 +190,31 @@ def first_tag_by_join(
     Every hashtag of a post is a maximal run of word characters after '#', so a
     vocabulary tag occurs exactly where such a run, lowercased, is in the
     vocabulary. Candidates are exploded with their position and equi-joined to
-    the vocabulary (Spark picks broadcast or shuffle from its size); the
-    leftmost hit per post is then joined back by a row id. Adds
-    ``matched_hashtag`` ('' when none) and ``team``.
+    the vocabulary (Spark picks broadcast or shuffle from its size). The match
+    depends on the text alone, so the leftmost hit is found per distinct text
+    (partially aggregated) and joined back on the text: no row ids, which a
+    shuffle would not keep stable, and a text repeated by many posts is a
+    skewed join key that adaptive execution splits. Adds ``matched_hashtag``
+    ('' when none, null for null text) and ``team``.
     """
     from terrace.functions.tags import ANY_HASHTAG
 
-    rows = posts.withColumn("_row", F.monotonically_increasing_id())
-    cands = rows.select(
-        "_row", F.posexplode(F.regexp_extract_all(F.col(text), F.lit(ANY_HASHTAG), 0)).alias("_pos", "_h")
+    cands = posts.select(
+        F.col(text).alias("_text"),
+        F.posexplode(F.regexp_extract_all(F.col(text), F.lit(ANY_HASHTAG), 0)).alias("_pos", "_h"),
     )
     vocab = vocabulary.select(
-        F.concat(F.lit("#"), F.lower(tag_col)).alias("_key"), F.col(team_col).alias("team")
+        F.concat(F.lit("#"), F.lower(tag_col)).alias("_key"), F.col(team_col).alias("_team")
     )
     hits = cands.join(vocab, F.lower("_h") == F.col("_key"))
-    first = hits.groupBy("_row").agg(F.min(F.struct("_pos", "_h", "team")).alias("_m"))
-    joined = rows.join(first, "_row", "left")
+    first = hits.groupBy("_text").agg(F.min(F.struct("_pos", "_h", "_team")).alias("_m"))
+    joined = posts.join(first, posts[text] == first["_text"], "left")
     return joined.select(
-        *[c for c in posts.columns],
-        F.when(F.col(text).isNull(), F.lit(None)).otherwise(F.coalesce(F.col("_m._h"), F.lit(""))).alias(
+        *[posts[c] for c in posts.columns],
+        F.when(posts[text].isNull(), F.lit(None)).otherwise(F.coalesce(F.col("_m._h"), F.lit(""))).alias(
             "matched_hashtag"
         ),
-        F.col("_m.team").alias("team"),
+        F.col("_m._team").alias("team"),
     )
 
 

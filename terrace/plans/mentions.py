@@ -85,6 +85,18 @@ def leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     return M.rank_mentions(M.mention_counts(_enriched(spark, folder)))
 
 
+def leaderboard_by_join(spark: SparkSession, folder: str) -> DataFrame:
+    """The batch leaderboard through the join-based matcher: ``rank, team, country, mentions``.
+
+    This is the plan used when the vocabulary is too large to inline: each
+    post's hashtags are equi-joined to the vocabulary table and the leftmost
+    hit per post is kept. Its result equals :func:`leaderboard`.
+    """
+    posts = _posts(spark, folder).select("text", "country")
+    enriched = M.enrich_posts_by_join(posts, read_table(spark, folder, "teams"))
+    return M.rank_mentions(M.mention_counts(enriched))
+
+
 def team_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Teams by all mentions: ``rank, team, mentions, countries`` (distinct post countries)."""
     per_key = M.mention_counts(_enriched(spark, folder))
