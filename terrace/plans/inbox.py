@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from terrace.operators import inbox as IB
 from terrace.operators import mentions as M
@@ -45,11 +44,3 @@ def inbox_leaderboard(spark: SparkSession, folder: str, quarantine_out: str | No
     records = IB.parse_records(lines, keep=[]).select("text", "country")
     return M.rank_mentions(M.mention_counts(M.enrich_posts(records, vocab)))
 
-
-def inbox_lines_of_files(files: DataFrame) -> DataFrame:
-    """Rename a numbered-lines table (``file_path, line_no, line``) to the inbox layout."""
-    return files.select(
-        F.regexp_extract("file_path", r"([^/]+)$", 1).alias("file_name"),
-        F.col("line_no").cast("int").alias("line_no"),
-        "line",
-    )

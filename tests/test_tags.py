@@ -149,3 +149,10 @@ def test_random_vocabularies_against_brute_force(spark):
         got = {r.i: r.matched_hashtag for r in M.extract_tag(df, vocab).collect()}
         want = {i: _brute_first_tag(t, set(tags)) for i, t in enumerate(texts)}
         assert got == want, trial
+
+
+def test_filter_tagged_equals_generator_form(spark):
+    df = spark.createDataFrame([(1, "#red x"), (2, "none"), (3, None), (4, "#Blue")], "id int, text string")
+    a = M.filter_tagged(M.extract_tag(df, RED_BLUE))
+    b = M.tagged_posts(df, RED_BLUE)
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect())) == [(1, "#red x", "#red"), (4, "#Blue", "#Blue")]
