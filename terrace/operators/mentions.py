@@ -81,20 +81,24 @@ def merge_counts(prior: DataFrame, delta: DataFrame, keys: list[str] | None = No
     return both.groupBy(*keys).agg(F.sum("mentions").cast("long").alias("mentions"))
 
 
-def rank_mentions(totals: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Rank totals by mentions desc, then keys asc; null labels shown as '--'."""
+def rank_mentions(totals: DataFrame, keys: list[str] | None = None, distributed: bool = False) -> DataFrame:
+    """Rank totals by mentions desc, then keys asc; null labels shown as '--'.
+
+    ``distributed`` numbers the rows without gathering them in one task, for
+    totals whose key space is not known to be small.
+    """
     keys = keys or LEADERBOARD_KEYS
     shown = totals.select(
         *[default_blank(k).alias(k) for k in keys],
         F.coalesce(F.col("mentions"), F.lit(0)).cast("long").alias("mentions"),
     )
     order = [F.col("mentions").desc(), *[F.col(k).asc() for k in keys]]
-    return rank_all(shown, order).select("rank", *keys, "mentions")
+    return rank_all(shown, order, distributed).select("rank", *keys, "mentions")
 
 
-def leaderboard(posts: DataFrame, vocab: Vocabulary) -> DataFrame:
+def leaderboard(posts: DataFrame, vocab: Vocabulary, distributed: bool = True) -> DataFrame:
     """The batch leaderboard: ``rank, team, country, mentions``."""
-    return rank_mentions(mention_counts(enrich_posts(posts, vocab)))
+    return rank_mentions(mention_counts(enrich_posts(posts, vocab)), distributed=distributed)
 
 
 def _team_list(df: DataFrame, vocab: Vocabulary, text: str) -> DataFrame:

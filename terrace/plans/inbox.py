@@ -42,5 +42,5 @@ def inbox_leaderboard(spark: SparkSession, folder: str, quarantine_out: str | No
     IB.quarantine(lines).write.parquet(quarantine_out or run_folder(spark, "inbox_quarantine"))
     vocab = read_vocabulary(spark, folder)
     records = IB.parse_records(lines, keep=[]).select("text", "country")
-    return M.rank_mentions(M.mention_counts(M.enrich_posts(records, vocab)))
+    return M.rank_mentions(M.mention_counts(M.enrich_posts(records, vocab)), distributed=True)
 

@@ -82,7 +82,7 @@ def mention_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """The batch leaderboard over every post: ``rank, team, country, mentions``."""
-    return M.rank_mentions(M.mention_counts(_enriched(spark, folder)))
+    return M.rank_mentions(M.mention_counts(_enriched(spark, folder)), distributed=True)
 
 
 def leaderboard_by_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,7 +94,7 @@ def leaderboard_by_join(spark: SparkSession, folder: str) -> DataFrame:
     """
     posts = _posts(spark, folder).select("text", "country")
     enriched = M.enrich_posts_by_join(posts, read_table(spark, folder, "teams"))
-    return M.rank_mentions(M.mention_counts(enriched))
+    return M.rank_mentions(M.mention_counts(enriched), distributed=True)
 
 
 def team_ranking(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +113,7 @@ def country_ranking(spark: SparkSession, folder: str) -> DataFrame:
     per_country = per_key.groupBy("country").agg(
         F.sum("mentions").cast("long").alias("mentions"), F.count(F.lit(1)).alias("teams")
     )
-    ranked = rank_all(per_country, [F.col("mentions").desc(), F.col("country").asc()])
+    ranked = rank_all(per_country, [F.col("mentions").desc(), F.col("country").asc()], distributed=True)
     return ranked.select("rank", "country", "mentions", "teams")
 
 
@@ -203,12 +203,12 @@ def distinct_post_mentions(spark: SparkSession, folder: str) -> DataFrame:
     vocab = read_vocabulary(spark, folder)
     posts = _posts(spark, folder).select(*POST_COLUMNS).where(vocab.has_tag("text"))
     distinct = posts.dropDuplicates(POST_COLUMNS)
-    return M.rank_mentions(M.mention_counts(M.enrich_posts(distinct, vocab)))
+    return M.rank_mentions(M.mention_counts(M.enrich_posts(distinct, vocab)), distributed=True)
 
 
 def rank_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Number the saved totals as they are: ``rank, team, country, mentions``."""
-    return M.rank_mentions(read_table(spark, folder, "standings_snapshot"))
+    return M.rank_mentions(read_table(spark, folder, "standings_snapshot"), distributed=True)
 
 
 def merged_standings(snapshot: DataFrame, posts: DataFrame, vocab) -> DataFrame:

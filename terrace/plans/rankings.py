@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrace.operators import mentions as M
-from terrace.operators.ranking import attach_row, rank_within
+from terrace.operators.ranking import attach_row, number_rows, rank_within
 from terrace.plans.workspace import run_folder
 from terrace.sources.tables import read_table, read_text_table, read_vocabulary
 
@@ -27,23 +27,12 @@ KEYS = ["team", "country"]
 def file_batches(listing: DataFrame) -> DataFrame:
     """Number listed files from 0 by landing time: ``file_name, batch_id``.
 
-    Sorting is global (range-partitioned), then each row's position is the
-    rows of earlier sort partitions plus its place in its own, so no single
-    task numbers the whole listing.
+    The listing grows with the data, so it is numbered by a global sort plus
+    per-partition offsets (:func:`number_rows`), never in one task.
     """
-    ordered = listing.select("file_name", "modified_at").orderBy("modified_at", "file_name")
-    tagged = ordered.select(
-        "file_name",
-        F.spark_partition_id().alias("_p"),
-        F.monotonically_increasing_id().alias("_id"),
-    ).checkpoint()
-    sizes = tagged.groupBy("_p").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_p", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
-    numbered = tagged.join(F.broadcast(offsets), "_p")
-    return numbered.select(
-        "file_name", (F.col("_base") + F.col("_id") - F.col("_first")).cast("long").alias("batch_id")
-    )
+    files = listing.select("file_name", "modified_at")
+    numbered = number_rows(files, [F.col("modified_at").asc(), F.col("file_name").asc()], "batch_id", start=0)
+    return numbered.select("file_name", "batch_id")
 
 
 def cumulative_rankings(deltas: DataFrame, last_batch: DataFrame) -> DataFrame:

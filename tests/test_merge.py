@@ -45,3 +45,18 @@ def test_mention_counts_sum_to_tagged_rows(spark):
     total = M.mention_counts(M.enrich_posts(posts, vocab)).agg({"mentions": "sum"}).first()[0]
     assert total == M.tagged_posts(posts, vocab).count()
     assert total + M.untagged_posts(posts, vocab).count() == posts.count()
+
+
+def test_number_rows_across_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from terrace.operators.ranking import number_rows, rank_all
+
+    df = spark.range(20000).select(
+        (F.xxhash64("id") % 500).alias("score"), F.col("id").cast("string").alias("name")
+    ).repartition(13)
+    order = [F.col("score").desc(), F.col("name").asc()]
+    got = number_rows(df, order).select("rank", "score", "name").collect()
+    want = rank_all(df, order).select("rank", "score", "name").collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+    assert sorted(r["rank"] for r in got) == list(range(1, 20001))
