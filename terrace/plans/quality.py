@@ -57,17 +57,21 @@ def post_problems(posts: DataFrame, vocab) -> DataFrame:
 def validate_posts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Quarantine failing records with their problems; pass clean ones on unchanged.
 
-    One scan writes both outputs, partitioned by ``valid``, into ``out`` (a
-    fresh folder under the shared checkpoint dir by default). Returns the
+    Records are checked once (persisted while both outputs are written):
+    clean records go to ``<out>/valid`` with their six columns unchanged, and
+    failing ones to ``<out>/quarantine`` with their ``problems`` added. ``out``
+    is a fresh folder under the shared checkpoint dir by default. Returns the
     quarantine: ``file_name, id, problems``.
     """
     vocab = read_vocabulary(spark, folder)
-    checked = post_problems(_posts(spark, folder).select(*POST_ROW), vocab)
-    checked = checked.withColumn("valid", F.size("problems") == 0)
+    checked = post_problems(_posts(spark, folder).select(*POST_ROW), vocab).persist()
     root = out or run_folder(spark, "validated_posts")
-    checked.write.partitionBy("valid").parquet(root)
-    quarantined = spark.read.parquet(root).where(~F.col("valid"))
-    return quarantined.select("file_name", "id", "problems")
+    try:
+        checked.where(F.size("problems") == 0).select(*POST_ROW).write.parquet(f"{root}/valid")
+        checked.where(F.size("problems") > 0).write.parquet(f"{root}/quarantine")
+    finally:
+        checked.unpersist()
+    return spark.read.parquet(f"{root}/quarantine").select("file_name", "id", "problems")
 
 
 def manifest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
