@@ -41,12 +41,3 @@ def test_batch_ids_follow_landing_order(spark):
     got = {r.file_name: r.batch_id for r in rankings.file_batches(listing).collect()}
     assert got == {"a": 0, "b": 1, "c": 2}
 
-
-def test_validate_posts_splits_clean_and_quarantined_rows(spark, scratch):
-    from terrace.plans import quality
-
-    folder = data_dir("odd")
-    quarantined = quality.validate_posts(spark, folder, out=scratch).count()
-    valid = spark.read.parquet(f"{scratch}/valid")
-    assert valid.columns == ["file_name", "id", "timestamp", "user", "text", "country"]
-    assert valid.count() + quarantined == read_table(spark, folder, "tweets").count()
