@@ -88,15 +88,23 @@ def deduplicated_counts(posts: DataFrame, vocab: Vocabulary) -> DataFrame:
     return M.mention_counts(enriched)
 
 
+def publish_ranking(totals: DataFrame, batch_id: int, out: str) -> None:
+    """Rank the full totals and write them to ``<out>/batch_id=<n>``, replacing that folder.
+
+    Writing the same batch id again (a replay after a failure) leaves one copy.
+    """
+    ranked = M.rank_mentions(totals)
+    ranked.write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch_id={batch_id}")
+
+
 class RankingPublisher:
-    """``foreachBatch`` sink: rank the full totals and write them under the batch id."""
+    """``foreachBatch`` sink calling :func:`publish_ranking` for every micro-batch."""
 
     def __init__(self, out: str):
         self.out = out.rstrip("/")
 
     def __call__(self, totals: DataFrame, batch_id: int) -> None:
-        ranked = M.rank_mentions(totals)
-        ranked.write.mode("overwrite").parquet(f"{self.out}/batch_id={batch_id}")
+        publish_ranking(totals, batch_id, self.out)
 
 
 def start_leaderboard(
