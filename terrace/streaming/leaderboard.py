@@ -146,6 +146,16 @@ def start_leaderboard(
     return start_with_state_partitions(writer, spark, state_partitions)
 
 
+def live_leaderboard(
+    spark: SparkSession, src: str, out: str, vocab: Vocabulary, checkpoint: str, trigger_seconds: float = 10
+) -> StreamingQuery:
+    """The continuous leaderboard: one new file per micro-batch, a ranking every ``trigger_seconds``.
+
+    Started again on the same ``checkpoint`` it resumes with its totals.
+    """
+    return start_leaderboard(spark, src, out, vocab, checkpoint, trigger_seconds=trigger_seconds)
+
+
 def published_rankings(spark: SparkSession, out: str) -> DataFrame:
     """Every published ranking: ``batch_id, rank, team, country, mentions``."""
     df = spark.read.option("basePath", out).parquet(out)
