@@ -1,4 +1,7 @@
-"""Hashtag matching: boundaries, case, prefixes, and the join-based matcher."""
+"""Hashtag matching: boundaries, case, prefixes, and the join-based matcher.
+
+Texts and vocabularies other than the sample tables are made up for the tests.
+"""
 
 from __future__ import annotations
 
