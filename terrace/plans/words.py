@@ -19,8 +19,9 @@ from terrace.sources.tables import read_text_table
 LINE_KEYS = ["file_name", "line_no"]
 
 # Counters kept by the frequent-items summary of approx_top_terms. The summary is
-# exact while a partition holds fewer distinct terms than about 3/4 of this,
-# and its error is about 3.5 / size of all occurrences beyond that.
+# exact while it sees fewer distinct terms than about 3/4 of this; beyond that a
+# count is off by at most about 3.5 / (this size) of all occurrences, far below
+# the 0.1 % selection margin, and the candidates it names are then recounted.
 TOP_TERMS_SUMMARY_SIZE = 1 << 17
 
 
