@@ -159,3 +159,15 @@ def test_filter_tagged_equals_generator_form(spark):
     a = M.filter_tagged(M.extract_tag(df, RED_BLUE))
     b = M.tagged_posts(df, RED_BLUE)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect())) == [(1, "#red x", "#red"), (4, "#Blue", "#Blue")]
+
+
+def test_scans_read_only_needed_columns(spark):
+    from terrace.plans import mentions as P
+
+    folder = data_dir("sf0.001")
+    plan = plan_text(P.mention_counts(spark, folder))
+    assert "ReadSchema: struct<text:string,country:string>" in plan
+    assert "partial_count" in plan
+    plan = plan_text(P.top_posters(spark, folder))
+    assert "ReadSchema: struct<user:string,text:string>" in plan
+    assert "TakeOrderedAndProject" in plan
