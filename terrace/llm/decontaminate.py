@@ -7,9 +7,11 @@ short and long items. All items above the threshold are retrieved; block-max
 WAND skips the rest without scoring them:
 
 1. a passage whose terms' highest weights anywhere add up to less than the
-   threshold is skipped (most passages, in one vectorised pass per document);
+   threshold is skipped;
 2. else the same sum is taken per block of items, from the highest weight of
-   each term in that block, and only blocks above the threshold are scored.
+   each term in that block, and only blocks that reach the threshold are scored.
+
+Both sums are taken for many passages at once, in vector operations.
 
 A retrieved item is then compared with the passage word by word: its question
 and its answer must both be there, in runs of at least three common words.
@@ -44,7 +46,9 @@ ANSWER_SHARE = 0.25
 INDEX_CHARS = 16_000_000
 
 K1, B = 1.2, 0.75
-BLOCK_ITEMS = 64
+BLOCKS = 32
+# Passages whose block sums are taken at once.
+_SLAB = 64
 _WORD = re.compile(r"[^\W_]+")
 
 SCHEMA = "doc_id long, item_id long, first_word long, score double, question_overlap double, answer_overlap double"
@@ -75,20 +79,26 @@ class ItemIndex:
         by_term = np.argsort(term, kind="stable")
         self.part, self.weight = part[by_term], weight[by_term]
         self.start = np.r_[0, np.cumsum(df)]
-        self.block_max = np.zeros((n_terms, n // BLOCK_ITEMS + 1))
-        np.maximum.at(self.block_max, (term, part // BLOCK_ITEMS), weight)
-        # One more entry, 0, for words that are in no item (term -1).
-        self.highest = np.r_[self.block_max.max(axis=1, initial=0), 0.0]
-
-    def search(self, terms: np.ndarray, threshold: float) -> list[tuple[int, float]]:
-        """All parts whose score for a set of distinct terms reaches the threshold."""
-        open_blocks = self.block_max[terms].sum(0) >= threshold
-        if not open_blocks.any():
-            return []
-        spots = np.concatenate([np.arange(self.start[t], self.start[t + 1]) for t in terms])
-        spots = spots[open_blocks[self.part[spots] // BLOCK_ITEMS]]
-        scores = np.bincount(self.part[spots], self.weight[spots])
-        return [(int(p), float(scores[p])) for p in np.flatnonzero(scores >= threshold)]
+        self.block = np.arange(n) * BLOCKS // max(n, 1)
+        # The last row, of zeros, is for words that are in no item (term -1).
+        self.block_max = np.zeros((n_terms + 1, BLOCKS), np.float32)
+        np.maximum.at(self.block_max, (term, self.block[part]), weight)
+        self.highest = self.block_max.max(axis=1)
+
+    def search(self, passages: np.ndarray, threshold: float) -> Iterator[tuple[int, int, float]]:
+        """``passage, part, score`` for all parts that reach the threshold; a row of terms per passage, padded with -1."""
+        terms = np.sort(passages, axis=1)
+        terms[:, 1:][terms[:, 1:] == terms[:, :-1]] = -1
+        hopeful = np.flatnonzero(self.highest[terms].sum(1) >= threshold)
+        for slab in np.array_split(hopeful, len(hopeful) // _SLAB + 1):
+            open_blocks = self.block_max[terms[slab]].sum(1) >= threshold
+            for row in np.flatnonzero(open_blocks.any(axis=1)):
+                held = terms[slab[row]]
+                spots = np.concatenate([np.arange(self.start[t], self.start[t + 1]) for t in held[held >= 0]])
+                spots = spots[open_blocks[row, self.block[self.part[spots]]]]
+                scores = np.bincount(self.part[spots], self.weight[spots])
+                for part in np.flatnonzero(scores >= threshold):
+                    yield int(slab[row]), int(part), float(scores[part])
 
 
 def _overlap(item: list[str], passage: list[str]) -> tuple[float, float, int]:
@@ -107,24 +117,24 @@ def leaks_in(text: str | None, index: ItemIndex, min_score: float = MIN_SCORE) -
     best: dict[int, tuple] = {}
     words: list[str] = []
     base = 0
-    slack = min_score - 1e-9
+    slack = min_score - 1e-5
     for offset, piece in text_blocks(text):
         words += _WORD.findall(piece.lower())
         ended = offset + len(piece) == len(text)
-        terms = np.fromiter(map(index.term.get, words, repeat(-1)), np.int64, len(words))
-        total = np.r_[0.0, np.cumsum(index.highest[terms])]
-        last = len(words) if ended else max(0, len(words) - 2 * PART_WORDS)
-        starts = np.arange(0, last, PART_WORDS)
-        ends = np.minimum(starts + 2 * PART_WORDS, len(words))
-        for s, e in zip(*(x[total[ends] - total[starts] >= slack] for x in (starts, ends))):
-            held = np.unique(terms[s:e])
-            for part, score in index.search(held[held >= 0], slack):
-                item, own = index.parts[part]
-                question, answer, at = _overlap(own, words[s:e])
-                if question >= MIN_QUESTION and answer >= MIN_ANSWER:
-                    row = (base + int(s) + at, min(score, 1.0), question, answer)
-                    best[item] = max(best.get(item, row), row, key=lambda r: (r[2] + r[3], r[1], -r[0]))
-        done = len(starts) * PART_WORDS
+        # The last passage of a block waits for the next one, unless the text ends here.
+        passages = -(-(len(words) if ended else max(0, len(words) - 2 * PART_WORDS)) // PART_WORDS)
+        terms = np.full((passages + 1) * PART_WORDS, -1)
+        known = min(len(words), len(terms))
+        terms[:known] = np.fromiter(map(index.term.get, words[:known], repeat(-1)), np.int64, known)
+        halves = terms.reshape(-1, PART_WORDS)
+        for passage, part, score in index.search(np.hstack([halves[:-1], halves[1:]]), slack):
+            start = passage * PART_WORDS
+            item, own = index.parts[part]
+            question, answer, at = _overlap(own, words[start : start + 2 * PART_WORDS])
+            if question >= MIN_QUESTION and answer >= MIN_ANSWER:
+                row = (base + start + at, min(score, 1.0), question, answer)
+                best[item] = max(best.get(item, row), row, key=lambda r: (r[2] + r[3], r[1], -r[0]))
+        done = passages * PART_WORDS
         words, base = words[done:], base + done
     return best
 
