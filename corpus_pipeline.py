@@ -20,19 +20,16 @@ from terrace.llm.exact_dedup import exact_duplicates
 from terrace.llm.language import MIN_SCORE, UNKNOWN, fit_languages, is_held_out, predict_languages
 from terrace.llm.mixing import mix_sources
 from terrace.llm.simhash import near_duplicates
+from terrace.llm.sizes import broadcast_if_small
 from terrace.plans.workspace import run_folder
 from terrace.sources.tables import read_table
 
-# Ids of removed documents are sent to every executor up to this many (8 MB); beyond it they are joined by a shuffle.
-BROADCAST_IDS = 1_000_000
-
 PLACE_COLUMNS = ("mix_epoch", "mix_block", "mix_position")
 
 
 def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
     """``docs`` without the rows whose ``doc_id`` is in ``gone``; texts only move when that list is long."""
-    gone = gone.select("doc_id").checkpoint()
-    return docs.join(F.broadcast(gone) if gone.count() <= BROADCAST_IDS else gone, "doc_id", "left_anti")
+    return docs.join(broadcast_if_small(gone.select("doc_id")), "doc_id", "left_anti")
 
 
 def identified_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

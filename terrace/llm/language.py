@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from terrace.llm.sizes import broadcast_if_small
 from terrace.sources.tables import read_table
 
 WINDOW = 256
@@ -133,7 +134,7 @@ def fit_languages(labelled: DataFrame, doc_id: str, text: str, lang: str, train_
     n = F.length("text")
     spread = [F.substring("text", (F.greatest(n - WINDOW, F.lit(0)) * i / 3 + 1).cast("int"), F.lit(WINDOW)) for i in range(4)]
     pieces = F.array_distinct(F.array(*spread))
-    rows = named.where("text IS NOT NULL AND lang IS NOT NULL").join(chosen, "doc_id", "left_semi")
+    rows = named.where("text IS NOT NULL AND lang IS NOT NULL").join(broadcast_if_small(chosen), "doc_id", "left_semi")
     rows = rows.select("lang", F.explode(pieces).alias("piece")).where("piece != ''").orderBy("lang", "piece").collect()
     if not rows:
         return None

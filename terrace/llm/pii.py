@@ -121,22 +121,28 @@ def disclosing_terms(
     Probabilities are shares of documents, over all of ``docs``; only terms
     with enough different surroundings are looked up there.
     """
-    held = mentions.groupBy("value").agg(F.count_distinct("row").alias("n_entity"))
-    pairs = mentions.select("row", "value", "around", F.explode(F.array_distinct(F.col("near")["term"])).alias("term"))
-    pairs = pairs.groupBy("value", "term").agg(
+    total = docs.count()
+    held = mentions.groupBy("value").agg(F.count_distinct("row").alias("n_entity")).where(F.col("n_entity") < total)
+    near = mentions.select("row", "value", "around", F.explode(F.array_distinct(F.col("near")["term"])).alias("term"))
+    pairs = near.groupBy("value", "term").agg(
         F.count_distinct("row").alias("n_both"), F.count_distinct("around").alias("surroundings")
     )
-    pairs = pairs.where(F.col("surroundings") >= min_surroundings).checkpoint()
+
+    def disclosure(n_term: str) -> Column:
+        mutual = F.log2(F.least(F.col("n_both") / F.col(n_term), F.lit(1.0)) * total / F.col("n_entity"))
+        return mutual / F.log2(F.lit(total) / F.col("n_entity"))
+
+    # A term is in at least as many documents as have it near an entity, which rules out all common words.
+    near_any = near.groupBy("term").agg(F.count_distinct("row").alias("n_near"))
+    pairs = pairs.where(F.col("surroundings") >= min_surroundings).join(near_any, "term").join(held, "value")
+    pairs = pairs.where(disclosure("n_near") >= min_disclosure).checkpoint()
     if pairs.isEmpty():
         return pairs.select("value", "term", F.lit(0.0).alias("disclosure"))
     terms = broadcast_if_small(pairs.select("term").distinct())
     words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))
     counts = docs.select(F.explode(words).alias("term")).join(terms, "term").groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    total = docs.count()
-    entity = F.log2(F.lit(total) / F.col("n_entity"))
-    mutual = F.log2(F.least(F.col("n_both") / F.col("n_term"), F.lit(1.0)) * total / F.col("n_entity"))
-    scored = pairs.join(counts, "term").join(held, "value").where(F.col("n_entity") < total)
-    return scored.select("value", "term", (mutual / entity).alias("disclosure")).where(F.col("disclosure") >= min_disclosure)
+    scored = pairs.join(counts, "term").select("value", "term", disclosure("n_term").alias("disclosure"))
+    return scored.where(F.col("disclosure") >= min_disclosure)
 
 
 def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
