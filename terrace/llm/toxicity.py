@@ -17,7 +17,7 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.llm.blocks import text_blocks
@@ -37,15 +37,12 @@ _STEPS, _RATE, _DECAY = 150, 0.1, 3e-4
 _WORD = re.compile(r"[^\W\d_]+")
 
 
-def _features(words: set[str]) -> set[str]:
+def _text_features(text: str | None) -> set[str]:
     """The words, and the beginnings of longer ones, so that inflected and compound forms count too."""
+    words = {w for _, piece in text_blocks(text) for w in _WORD.findall(piece.lower())}
     return words.union(*({w[:n] + "*" for w in words if len(w) > n} for n in STEM_LETTERS))
 
 
-def _text_features(text: str | None) -> set[str]:
-    return _features({w for _, piece in text_blocks(text) for w in _WORD.findall(piece.lower())})
-
-
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -73,39 +70,22 @@ class _Texts:
         return params[0], params[1]
 
 
-def _telling(row: np.ndarray, word: np.ndarray, n_words: int, label: np.ndarray) -> np.ndarray:
-    """Which words are clearly more, or less, common in the labelled texts than in the others."""
-    inside, total = label.sum(), len(label)
-    if not 0 < inside < total:
-        return np.zeros(n_words, bool)
-    held = np.bincount(word, minlength=n_words)
-    held_inside = np.bincount(word, label[row], n_words)
-    difference = held_inside / inside - (held - held_inside) / (total - inside)
-    share = held / total
-    error = np.sqrt(np.maximum(share * (1 - share), 1 / total) * (1 / inside + 1 / (total - inside)))
-    return np.abs(difference) >= MIN_DIFFERENCE * error
+class ToxicityChain:
+    """Feature weights per category, and weights for a constant and the earlier categories' probabilities.
 
+    ``tells`` says which of the ``features`` count in which category; ``row``
+    and ``word`` list the features that each text holds, by their numbers.
+    """
 
-class ToxicityChain:
-    """Word weights per category, and weights for a constant and the earlier categories' probabilities."""
-
-    def __init__(self, texts: list[list[str]], labels: np.ndarray):
-        texts = [sorted(_features(set(words))) for words in texts]
-        count: dict[str, int] = {}
-        for words in texts:
-            for w in words:
-                count[w] = count.get(w, 0) + 1
-        self.word = {w: i for i, w in enumerate(sorted(w for w, n in count.items() if n >= MIN_TEXTS))}
-        row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-        word = np.array([self.word.get(w, -1) for words in texts for w in words], np.int64)
-        row, word = row[word >= 0], word[word >= 0]
-        fold = np.arange(len(texts)) % FOLDS
-        dense, models = np.ones((len(texts), 1)), []
-        for label in labels.T:
-            tells = _telling(row, word, len(self.word), label)[word]
-            seen = _Texts(row[tells], word[tells], len(self.word), dense)
-            models.append(seen.fit(label, np.ones(len(texts), bool)))
-            unseen = np.zeros(len(texts))
+    def __init__(self, features: list[str], tells: np.ndarray, row: np.ndarray, word: np.ndarray, labels: np.ndarray):
+        self.word = {w: i for i, w in enumerate(features)}
+        fold = np.arange(len(labels)) % FOLDS
+        dense, models = np.ones((len(labels), 1)), []
+        for label, telling in zip(labels.T, tells.T):
+            counts = telling[word]
+            seen = _Texts(row[counts], word[counts], len(features), dense)
+            models.append(seen.fit(label, np.ones(len(labels), bool)))
+            unseen = np.zeros(len(labels))
             for f in range(FOLDS if len(models) < labels.shape[1] else 0):
                 unseen[fold == f] = _sigmoid(seen.logits(*seen.fit(label, fold != f)))[fold == f]
             dense = np.column_stack([dense, unseen])
@@ -122,6 +102,52 @@ class ToxicityChain:
         return seen[1:]
 
 
+def fit_toxicity(texts: DataFrame, categories: list[str]) -> ToxicityChain | None:
+    """Fit on a bounded table ``labelled_id, body`` with a 0/1 column per category; None if it is empty.
+
+    Spark picks the telling features; only which text holds which of them is
+    collected, as numbers.
+    """
+    words = F.array_distinct(F.regexp_extract_all(F.lower("body"), F.lit(r"\p{L}+"), F.lit(0)))
+    stems = [
+        F.transform(F.filter("words", lambda w: F.length(w) > n), lambda w: F.concat(F.substring(w, 1, n), F.lit("*")))
+        for n in STEM_LETTERS
+    ]
+    held = texts.select("labelled_id", *categories, words.alias("words")).select(
+        "labelled_id", *categories, F.array_distinct(F.concat("words", *stems)).alias("features")
+    ).checkpoint()
+    known = held.select("labelled_id", *categories).orderBy(F.xxhash64("labelled_id"), "labelled_id").toPandas()
+    if known.empty:
+        return None
+    known = known.drop_duplicates("labelled_id", ignore_index=True)
+    total = len(known)
+
+    def tells(category: str) -> Column:
+        """Whether a feature is clearly more, or less, common in the category's texts than in the others."""
+        inside = int(known[category].sum())
+        if not 0 < inside < total:
+            return F.lit(False)
+        difference = F.col(category) / inside - (F.col("n") - F.col(category)) / (total - inside)
+        share = F.col("n") / total
+        error = F.sqrt(F.greatest(share * (1 - share), F.lit(1 / total)) * (1 / inside + 1 / (total - inside)))
+        return F.abs(difference) >= MIN_DIFFERENCE * error
+
+    each = held.select("labelled_id", *categories, F.explode("features").alias("feature"))
+    counts = each.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in categories])
+    told = counts.where(F.col("n") >= MIN_TEXTS).select("feature", *[tells(c).alias(c) for c in categories])
+    told = told.where(" OR ".join(f"`{c}`" for c in categories)).withColumn("code", F.xxhash64("feature")).checkpoint()
+    features = told.orderBy("code").toPandas()
+    pairs = each.select("labelled_id", "feature").join(F.broadcast(told.select("feature", "code")), "feature")
+    pairs = pairs.select("labelled_id", "code").toPandas()
+    return ToxicityChain(
+        features["feature"].tolist(),
+        features[categories].to_numpy(bool).reshape(-1, len(categories)),
+        pd.Index(known["labelled_id"]).get_indexer(pairs["labelled_id"]),
+        np.searchsorted(features["code"].to_numpy(np.int64), pairs["code"].to_numpy(np.int64)),
+        known[categories].to_numpy(float),
+    )
+
+
 def score_toxicity(
     docs: DataFrame,
     labelled: DataFrame,
@@ -139,12 +165,9 @@ def score_toxicity(
     chosen = labelled.dropna(subset=[doc_id, *categories]).select(F.col(doc_id).alias("labelled_id"), *categories)
     chosen = chosen.orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(train_texts)
     texts = docs.select(F.col(doc_id).alias("labelled_id"), F.coalesce(F.col(text), F.lit("")).alias("body"))
-    words = F.array_sort(F.array_distinct(F.regexp_extract_all(F.lower("body"), F.lit(r"\p{L}+"), F.lit(0))))
-    known = texts.join(F.broadcast(chosen), "labelled_id").select("labelled_id", words.alias("words"), *categories)
-    rows = known.orderBy(F.xxhash64("labelled_id"), "labelled_id").collect()
-    if not rows:
+    chain = fit_toxicity(texts.join(F.broadcast(chosen), "labelled_id"), categories)
+    if chain is None:
         return docs.select(F.col(doc_id).alias("doc_id"), *[F.lit(0.0).alias(c) for c in categories])
-    chain = ToxicityChain([r["words"] for r in rows], np.array([[float(r[c]) for c in categories] for r in rows]))
     shared = docs.sparkSession.sparkContext.broadcast(chain)
 
     def predict(texts: pd.Series) -> pd.Series:
