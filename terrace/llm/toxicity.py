@@ -138,12 +138,12 @@ def fit_toxicity(texts: DataFrame, categories: list[str]) -> ToxicityChain | Non
     told = told.where(" OR ".join(f"`{c}`" for c in categories)).withColumn("code", F.xxhash64("feature")).checkpoint()
     features = told.orderBy("code").toPandas()
     pairs = each.select("labelled_id", "feature").join(F.broadcast(told.select("feature", "code")), "feature")
-    pairs = pairs.select("labelled_id", "code").toPandas()
+    pairs = pairs.select("labelled_id", "code").toArrow()
     return ToxicityChain(
         features["feature"].tolist(),
         features[categories].to_numpy(bool).reshape(-1, len(categories)),
-        pd.Index(known["labelled_id"]).get_indexer(pairs["labelled_id"]),
-        np.searchsorted(features["code"].to_numpy(np.int64), pairs["code"].to_numpy(np.int64)),
+        pd.Index(known["labelled_id"]).get_indexer(pairs["labelled_id"].to_numpy()),
+        np.searchsorted(features["code"].to_numpy(np.int64), pairs["code"].to_numpy()),
         known[categories].to_numpy(float),
     )
 
