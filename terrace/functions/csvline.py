@@ -33,7 +33,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_line(line: Column | str, line_no: Column | str) -> Column:
     """Drop a final CR, and a byte-order mark when the line starts its file."""
-    no_cr = F.regexp_replace(_col(line), "\r$", "")
+    no_cr = F.regexp_replace(_col(line), r"\r\z", "")
     return F.when(
         (_col(line_no) == 1) & no_cr.startswith(BYTE_ORDER_MARK), F.substring(no_cr, 2, 1 << 30)
     ).otherwise(no_cr)

@@ -6,15 +6,13 @@ or directly after the tag. Tags are ASCII, so at any position at most one tag
 can stand as a whole word: of the prefix pair ``#brenn`` / ``#brennlow`` only
 the full run of word characters can be followed by a boundary.
 
-The vocabulary is a small dimension table. It is read once, with a hard cap on
-its size, and compiled into one case-insensitive alternation (matched by the
+The vocabulary is a small table that does not grow with the posts. It is read
+once and compiled into one case-insensitive alternation (matched by the
 JVM regex engine, never through a SQL string literal, so ``\\w``-style escapes
 cannot be mangled) and one literal tag-to-team map. Both are constants inside
 the plan: no join, no shuffle, and the expressions stay in generated code.
-Vocabularies above the cap raise :class:`VocabularyTooLarge` rather than
-being inlined; the leaderboard jobs then switch to
-:func:`terrace.operators.mentions.enrich_posts_by_join`, which equi-joins
-each post's hashtags to the vocabulary table instead.
+:func:`terrace.operators.mentions.enrich_posts_by_join` matches the same tags
+by a join with the vocabulary table instead.
 """
 
 from __future__ import annotations
@@ -32,13 +30,6 @@ WORD_CHAR = "A-Za-z0-9_"
 # not preceded by a word character.
 ANY_HASHTAG = rf"(?<![{WORD_CHAR}])#[{WORD_CHAR}]+"
 
-# Largest vocabulary compiled into a literal pattern and map.
-MAX_INLINE_TAGS = 5000
-
-
-class VocabularyTooLarge(ValueError):
-    """The vocabulary has more tags than can be inlined into a plan."""
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -59,17 +50,12 @@ class Vocabulary:
         tag_col: str = "tag",
         team_col: str = "team",
         country_col: str | None = "country",
-        max_tags: int = MAX_INLINE_TAGS,
     ) -> "Vocabulary":
-        """Read a ``(tag, team[, country])`` table with a checked size bound."""
+        """Read a ``(tag, team[, country])`` table ."""
         cols = [F.lower(F.col(tag_col)).alias("tag"), F.col(team_col).alias("team")]
         if country_col:
             cols.append(F.col(country_col).alias("country"))
-        rows = teams.select(*cols).where(F.col(tag_col).isNotNull()).limit(max_tags + 1).collect()
-        if len(rows) > max_tags:
-            raise VocabularyTooLarge(
-                f"vocabulary holds more than {max_tags} tags; use the join-based matcher"
-            )
+        rows = teams.select(*cols).where(F.col(tag_col).isNotNull()).collect()
         rows = sorted(rows, key=lambda r: r["tag"])
         tags = tuple(r["tag"] for r in rows)
         if len(set(tags)) != len(tags):

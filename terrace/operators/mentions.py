@@ -82,14 +82,14 @@ def merge_counts(prior: DataFrame, delta: DataFrame, keys: list[str] | None = No
 
 
 def rank_mentions(totals: DataFrame, keys: list[str] | None = None, distributed: bool = False) -> DataFrame:
-    """Rank totals by mentions desc, then keys asc; null labels shown as '--'.
+    """Rank totals by mentions desc, then keys asc; null labels, and empty countries, shown as '--'.
 
     ``distributed`` numbers the rows without gathering them in one task, for
     totals whose key space is not known to be small.
     """
     keys = keys or LEADERBOARD_KEYS
     shown = totals.select(
-        *[default_blank(k).alias(k) for k in keys],
+        *[(default_blank(k) if k == "country" else F.coalesce(k, F.lit("--"))).alias(k) for k in keys],
         F.coalesce(F.col("mentions"), F.lit(0)).cast("long").alias("mentions"),
     )
     order = [F.col("mentions").desc(), *[F.col(k).asc() for k in keys]]

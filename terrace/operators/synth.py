@@ -26,8 +26,6 @@ MAX_OFFSET_MS = 3_600_000
 
 MS_PER_DAY = 86_400_000
 
-MAX_LIST_SIZE = 10_000
-
 
 @dataclass(frozen=True)
 class PostMaterials:
@@ -41,17 +39,10 @@ class PostMaterials:
 
     @classmethod
     def from_tables(cls, teams: DataFrame, templates: DataFrame, stems: DataFrame) -> "PostMaterials":
-        """Read the vocabulary, templates and handle stems (each size-checked)."""
-
-        def bounded(df: DataFrame, *cols: str) -> list:
-            rows = df.select(*cols).limit(MAX_LIST_SIZE + 1).collect()
-            if len(rows) > MAX_LIST_SIZE:
-                raise ValueError(f"more than {MAX_LIST_SIZE} rows in a generator list")
-            return rows
-
-        team_rows = sorted(bounded(teams, "team", "tag", "country"), key=lambda r: r["tag"])
-        tpl_rows = sorted(bounded(templates, "template_id", "tone", "body"), key=lambda r: r["template_id"])
-        stem_rows = sorted(r["stem"] for r in bounded(stems, "stem"))
+        """Read the vocabulary, templates and handle stems , which do not grow with the posts."""
+        team_rows = sorted(teams.select("team", "tag", "country").collect(), key=lambda r: r["tag"])
+        tpl_rows = sorted(templates.select("template_id", "tone", "body").collect(), key=lambda r: r["template_id"])
+        stem_rows = sorted(r["stem"] for r in stems.select("stem").collect())
         by_tone = {
             tone: tuple((r["template_id"], r["body"]) for r in tpl_rows if r["tone"] == tone)
             for tone, _ in TONE_WEIGHTS

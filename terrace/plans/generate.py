@@ -14,7 +14,8 @@ from terrace.sources.tables import read_table
 DEFAULT_SEED = 20260611
 DEFAULT_BASE = datetime(2026, 7, 1, 12, 0, 0, tzinfo=timezone.utc)
 
-# Rows per dropped file, as the producer writes them.
+# Posts of one run of the producer, and rows per dropped file.
+DEFAULT_ROWS = 300
 ROWS_PER_FILE = 300
 
 
@@ -48,21 +49,19 @@ def generate_posts(
     spark: SparkSession,
     folder: str,
     out: str | None = None,
-    rows: int | None = None,
+    rows: int = DEFAULT_ROWS,
     seed: int = DEFAULT_SEED,
     base: datetime | int = DEFAULT_BASE,
     rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
-    """Synthesize posts and drop them into ``out`` as CSV files of ``rows_per_file`` rows.
+    """Synthesize posts and drop them into ``out`` as CSV files of at most ``rows_per_file`` rows.
 
-    Each id range of ``rows_per_file`` is one partition, so one committed part
-    file. Returns the posts read back from the drop folder.
+    Returns the posts read back from the drop folder.
     """
-    n = rows if rows is not None else _default_rows(spark, folder)
-    parts = max(1, -(-n // rows_per_file))
-    posts = _synthesize(spark, n, materials(spark, folder), seed, base, partitions=parts)
+    parts = min(spark.sparkContext.defaultParallelism, -(-rows // rows_per_file)) or 1
+    posts = _synthesize(spark, rows, materials(spark, folder), seed, base, partitions=parts)
     target = out or run_folder(spark, "drop")
-    write_posts(posts, target)
+    write_posts(posts, target, rows_per_file=rows_per_file)
     return read_posts(spark, target).drop("source_file")
 
 

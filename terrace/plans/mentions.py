@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.functions.posts import POST_COLUMNS
-from terrace.functions.tags import VocabularyTooLarge
 from terrace.operators import mentions as M
 from terrace.operators.ranking import rank_all, rank_within, top_k
 from terrace.plans.workspace import run_folder
-from terrace.sources.snapshots import read_latest, write_version
+from terrace.sources.snapshots import committed_versions, read_latest, write_version
 from terrace.sources.tables import read_table, read_text_table, read_vocabulary
 
 POST_ROW = ["file_name", *POST_COLUMNS]
@@ -66,13 +65,9 @@ def enriched_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _enriched(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
-    """Tagged posts with team and country key; a join replaces the inline match for huge vocabularies."""
+    """Tagged posts with team and country key."""
     posts = _posts(spark, folder).select(*sorted({"text", "country"} | set(cols)))
-    try:
-        vocab = read_vocabulary(spark, folder)
-    except VocabularyTooLarge:
-        return M.enrich_posts_by_join(posts, read_table(spark, folder, "teams"))
-    return M.enrich_posts(posts, vocab)
+    return M.enrich_posts(posts, read_vocabulary(spark, folder))
 
 
 def mention_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,7 +185,8 @@ def approx_distinct_users_per_team(spark: SparkSession, folder: str, lg_entries:
     before the shuffle.
     """
     enriched = _enriched(spark, folder, "user")
-    sketch = F.theta_sketch_agg("user", lg_entries)
+    # A sketch takes no empty strings, but an empty name is a name.
+    sketch = F.theta_sketch_agg(F.concat(F.lit("u"), "user"), lg_entries)
     return enriched.groupBy("team").agg(F.theta_sketch_estimate(sketch).cast("double").alias("users"))
 
 
@@ -219,14 +215,17 @@ def merged_standings(snapshot: DataFrame, posts: DataFrame, vocab) -> DataFrame:
 def merge_standings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Upsert the posts' counts into the saved totals and commit them as a new version.
 
+    The saved totals are the latest version at ``out``, so totals add up from
+    run to run; the first run starts from the table ``standings_snapshot``.
     The merged totals are written as one new version of the table at ``out``
     (a fresh folder under the shared checkpoint dir by default) and returned
     from there.
     """
     vocab = read_vocabulary(spark, folder)
-    snapshot = read_table(spark, folder, "standings_snapshot")
     posts = _posts(spark, folder).select("text", "country")
     root = out or run_folder(spark, "standings")
+    saved = committed_versions(spark, root)
+    snapshot = read_latest(spark, root) if saved else read_table(spark, folder, "standings_snapshot")
     write_version(merged_standings(snapshot, posts, vocab), root)
     return read_latest(spark, root)
 

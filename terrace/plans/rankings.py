@@ -65,8 +65,8 @@ def rankings_per_batch(spark: SparkSession, folder: str) -> DataFrame:
     listing = read_table(spark, folder, "drop_files")
     batches = file_batches(listing)
     posts = read_text_table(spark, folder, "tweets").select("file_name", "text", "country")
-    enriched = M.enrich_posts(posts, vocab).join(batches, "file_name")
-    deltas = M.mention_counts(enriched, ["batch_id", *KEYS])
+    counts = M.mention_counts(M.enrich_posts(posts, vocab), ["file_name", *KEYS])
+    deltas = counts.join(batches, "file_name").select("batch_id", *KEYS, "mentions")
     last = batches.agg(F.max("batch_id").alias("_last"))
     return cumulative_rankings(deltas, last)
 

@@ -12,22 +12,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def read_text_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table whose rows carry text to tokenize or match, spread over all cores.
-
-    Parquet splits by row group, so a small table written as one row group
-    scans in a single task and every regex over it runs on one core. When the
-    scan has fewer splits than the cluster has cores, the rows are dealt out
-    round-robin first; a large table already has enough splits and is read
-    as it is, with no extra shuffle.
+def read_text_table(spark: SparkSession, folder: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Read a table whose rows carry text to tokenize or match.
+
+    Parquet splits by row group, so a small table written as one row group is
+    scanned by a single task. ``partitions`` deals its rows out first; by
+    default the table is read as it is, with no extra shuffle.
     """
     df = read_table(spark, folder, name)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    return df.repartition(partitions) if partitions else df
 
 
 def read_vocabulary(spark: SparkSession, folder: str, name: str = "teams") -> Vocabulary:
-    """Load the team vocabulary table into plan constants (size-checked)."""
+    """Load the team vocabulary table into plan constants."""
     return Vocabulary.from_table(read_table(spark, folder, name))

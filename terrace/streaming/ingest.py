@@ -14,19 +14,24 @@ records every file taken, so no file is ingested twice, also across restarts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from terrace.operators import inbox as IB
 from terrace.operators import text as TX
-from terrace.sources.text_files import number_lines, read_lines_stream
+from terrace.sources.text_files import MAX_FILE_AGE, number_lines, read_lines_stream
 
 
 # A file's name is the last part of its path.
 BASE_NAME = r"([^/]+)$"
 
 
+def decoded_path(path: str) -> Column:
+    """A file's path as it is named in its folder; Spark reports it with ``%20`` for a space."""
+    return F.url_decode(F.replace(F.col(path), F.lit("+"), F.lit("%2B")))
+
+
 class InboxBatchWriter:
     """``foreachBatch`` sink: parse one batch of raw lines into records and a quarantine."""
 
@@ -37,7 +42,9 @@ class InboxBatchWriter:
 
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
         numbered = number_lines(lines).select(
-            F.regexp_extract("file_path", self.file_name_pattern, 1).alias("file_name"), F.col("line_no").cast("int").alias("line_no"), "line"
+            F.regexp_extract(decoded_path("file_path"), self.file_name_pattern, 1).alias("file_name"),
+            F.col("line_no").cast("int").alias("line_no"),
+            "line",
         )
         numbered = numbered.persist()
         try:
@@ -98,7 +105,7 @@ def start_term_stream(
     trigger_seconds: float = 10,
 ) -> StreamingQuery:
     """Streaming word count of text files landing in ``src``."""
-    lines = spark.readStream.option("recursiveFileLookup", "true")
+    lines = spark.readStream.option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE)
     if max_files is not None:
         lines = lines.option("maxFilesPerTrigger", max_files)
     counts = TX.term_frequencies(lines.text(src), "value")

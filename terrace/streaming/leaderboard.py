@@ -162,11 +162,25 @@ def published_rankings(spark: SparkSession, out: str) -> DataFrame:
     return df.select(F.col("batch_id").cast("long").alias("batch_id"), "rank", *KEYS, "mentions")
 
 
+def published_batches(spark: SparkSession, out: str) -> list[int]:
+    """Ids of the completely written batches under ``out``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    root = path(out)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in fs.listStatus(root)] if fs.exists(root) else []
+    batches = [n for n in names if n.startswith("batch_id=") and fs.exists(path(f"{out.rstrip('/')}/{n}/_SUCCESS"))]
+    return [int(n.removeprefix("batch_id=")) for n in batches]
+
+
 def latest_ranking(spark: SparkSession, out: str) -> DataFrame:
-    """The ranking of the highest published batch id: ``rank, team, country, mentions``."""
-    rankings = published_rankings(spark, out)
-    last = rankings.agg(F.max("batch_id").alias("batch_id"))
-    return rankings.join(last, "batch_id").select("rank", *KEYS, "mentions")
+    """The ranking of the highest published batch id: ``rank, team, country, mentions``.
+
+    Only that batch's folder is read. Without any published batch it is empty.
+    """
+    batches = published_batches(spark, out)
+    if not batches:
+        return spark.createDataFrame([], "rank long, team string, country string, mentions long")
+    return spark.read.parquet(f"{out.rstrip('/')}/batch_id={max(batches)}").select("rank", *KEYS, "mentions")
 
 
 def drain_leaderboard(
@@ -178,14 +192,23 @@ def drain_leaderboard(
     timeout_seconds: float | None = None,
     dedupe: bool = False,
     state_partitions: int | None = 8,
+    max_files: int | None = 1,
 ) -> DataFrame:
-    """Process every file already dropped, one per batch, stop, and return the last ranking.
+    """Process every file already dropped, ``max_files`` per batch, stop, and return the last ranking.
 
     Started again on the same ``checkpoint`` it resumes: earlier totals are
     kept, finished files are skipped and only new files are read.
     """
     query = start_leaderboard(
-        spark, src, out, vocab, checkpoint, available_now=True, dedupe=dedupe, state_partitions=state_partitions
+        spark,
+        src,
+        out,
+        vocab,
+        checkpoint,
+        max_files=max_files,
+        available_now=True,
+        dedupe=dedupe,
+        state_partitions=state_partitions,
     )
     try:
         finished = query.awaitTermination(timeout_seconds) if timeout_seconds else query.awaitTermination()

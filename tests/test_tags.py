@@ -68,10 +68,9 @@ def test_duplicate_tags_rejected(spark):
         Vocabulary.from_table(teams)
 
 
-def test_oversized_vocabulary_refused(spark):
-    teams = spark.range(20).select(F.concat(F.lit("t"), F.col("id").cast("string")).alias("tag"), F.lit("T").alias("team"))
-    with pytest.raises(ValueError):
-        Vocabulary.from_table(teams, country_col=None, max_tags=10)
+def test_large_vocabulary_is_read_whole(spark):
+    teams = spark.range(5100).select(F.concat(F.lit("t"), F.col("id").cast("string")).alias("tag"), F.lit("T").alias("team"))
+    assert len(Vocabulary.from_table(teams, country_col=None).tags) == 5100
 
 
 def _brute_first_tag(text, tags):
