@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 FIELD = r'(?:^|(?<=,))((?:[^,"]++|"[^"]*+")*+)'
 
 # A field that is one quoted string, inner quotes doubled.
-QUOTED_FIELD = r'^"((?:[^"]++|"")*+)"$'
+QUOTED_FIELD = r'^"((?:[^"]++|"")*+)"\z'
 
 # The header line the post producers write.
 POST_HEADER = "id,timestamp,user,text,country"

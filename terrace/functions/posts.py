@@ -22,10 +22,10 @@ POST_COLUMNS = [f.name for f in POST_SCHEMA.fields]
 BLANK_KEY = "--"
 
 # ISO-8601 post time: date, 'T', time, optional 1-6 digit fraction, then 'Z' or +-HH:MM.
-ISO_POST_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
+ISO_POST_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})\z"
 
 # An integer field: optional sign and ASCII digits only.
-INT_TEXT = r"^[+-]?[0-9]+$"
+INT_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -139,6 +139,25 @@ def prefix_tree_pattern(words: tuple[str, ...] | list[str]) -> str:
     return emit(tree)
 
 
+def names_pattern(names: tuple[str, ...] | list[str]) -> str:
+    """A regex whose group 1 is, at every place where one of ``names`` stands, the longest such name.
+
+    A name stands where no word character touches it and no '#' precedes it. A
+    name inside a longer one does not count: 'Harland North' is not 'Harland'.
+    Matches are empty (the name is looked at, not consumed), so names that
+    overlap without one holding the other are all found.
+    """
+    start, end = f"(?<![{WORD_CHAR}#])", f"(?![{WORD_CHAR}])"
+
+    def standing_alone(name: str) -> str:
+        inside = [(n[:i], n[i:]) for n in names for i in range(1, len(n)) if n.startswith(name, i)]
+        guards = [f"(?!(?<={start}{re.escape(before)}){re.escape(rest)}{end})" for before, rest in inside]
+        return "".join(guards) + re.escape(name) + end
+
+    longest_first = sorted(filter(None, names), key=lambda n: (-len(n), n))
+    return rf"{start}(?=({'|'.join(map(standing_alone, longest_first))}))" if longest_first else "((?!))"
+
+
 def any_hashtags(text: Column | str) -> Column:
     """Every hashtag of a text, lowercased, in order (vocabulary or not)."""
     return F.transform(F.regexp_extract_all(_col(text), F.lit(ANY_HASHTAG), 0), F.lower)

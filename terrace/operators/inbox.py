@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from terrace.functions import csvline as C
 from terrace.functions.posts import INT_TEXT, POST_COLUMNS, parse_int32
+from terrace.operators.running import running_sum
 
 FIELD_COUNT = len(POST_COLUMNS)
 
@@ -77,3 +78,41 @@ def quarantine(lines: DataFrame, keep: list[str] | None = None, line: str = "lin
     )
     out = rec.select(*keep, F.col(line).alias("line"), reasons.alias("reasons"))
     return out.where(F.size("reasons") > 0)
+
+
+def join_lines(lines: DataFrame) -> DataFrame:
+    """Whole CSV records, which may run over several lines: ``file_name, line_no, record``.
+
+    A record ends with the first line that makes its double quotes even in
+    number, and ``line_no`` is its first line. ``record`` is null for one left
+    open at the end of its file, whose lines are not gathered. Only lines of
+    records that span several are grouped; all others are records as they are.
+    """
+    clean = lines.select("file_name", F.col("line_no").cast("long").alias("line_no"), C.strip_line("line", "line_no").alias("line"))
+    marked = clean.withColumn("_odd", (~C.quotes_balanced("line")).cast("long"))
+    marked = running_sum(marked, ["file_name"], "line_no", "_odd", "_quotes")
+    # A record starts where the lines before hold an even number of quotes.
+    marked = marked.withColumn("_starts", ((F.col("_quotes") - F.col("_odd")) % 2 == 0).cast("long"))
+    in_file = marked.groupBy("file_name").agg(F.sum("_odd").alias("_all_quotes"))
+    marked = marked.join(in_file, "file_name")
+    left_open = (F.col("_quotes") % 2 == 1) & (F.col("_quotes") == F.col("_all_quotes"))
+    alone = (F.col("_starts") == 1) & ((F.col("_odd") == 0) | left_open)
+    single = marked.where(alone).select("file_name", "line_no", F.when(~left_open, F.col("line")).alias("record"))
+    several = marked.where(~left_open & ((F.col("_starts") == 0) | (F.col("_odd") == 1)))
+    several = running_sum(several, ["file_name"], "line_no", "_starts", "_record")
+    parts = F.array_sort(F.collect_list(F.struct("line_no", "line")))
+    joined = several.groupBy("file_name", "_record").agg(parts.alias("_parts"))
+    return single.unionByName(
+        joined.select("file_name", F.col("_parts")[0]["line_no"].alias("line_no"), F.array_join("_parts.line", "\n").alias("record"))
+    )
+
+
+def split_records(records: DataFrame) -> DataFrame:
+    """Fields of whole CSV records: ``file_name, line_no, fields``; null for a record left open.
+
+    Empty lines between records and header records are skipped.
+    """
+    fields = records.select("file_name", "line_no", "record", C.field_values("record").alias("fields"))
+    header = F.array(*[F.lit(c) for c in POST_COLUMNS])
+    kept = F.col("record").isNull() | ((F.col("record") != "") & (F.col("fields") != header))
+    return fields.where(kept).select("file_name", "line_no", "fields")

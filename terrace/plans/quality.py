@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.functions.posts import POST_COLUMNS, parse_post_time, utc_micros_of_local, valid_post_times
-from terrace.plans.workspace import run_folder
+from terrace.plans.workspace import run_folder, staged
 from terrace.sources.tables import read_table, read_text_table, read_vocabulary
 
 POST_ROW = ["file_name", *POST_COLUMNS]
@@ -57,20 +57,17 @@ def post_problems(posts: DataFrame, vocab) -> DataFrame:
 def validate_posts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Quarantine failing records with their problems; pass clean ones on unchanged.
 
-    Records are checked once (persisted while both outputs are written):
-    clean records go to ``<out>/valid`` with their six columns unchanged, and
+    Each output is written from its own scan, so no copy of the table is held
+    in between: clean records go to ``<out>/valid`` with their six columns unchanged, and
     failing ones to ``<out>/quarantine`` with their ``problems`` added. ``out``
     is a fresh folder under the shared checkpoint dir by default. Returns the
     quarantine: ``file_name, id, problems``.
     """
     vocab = read_vocabulary(spark, folder)
-    checked = post_problems(_posts(spark, folder).select(*POST_ROW), vocab).persist()
+    checked = post_problems(_posts(spark, folder).select(*POST_ROW), vocab)
     root = out or run_folder(spark, "validated_posts")
-    try:
-        checked.where(F.size("problems") == 0).select(*POST_ROW).write.parquet(f"{root}/valid")
-        checked.where(F.size("problems") > 0).write.parquet(f"{root}/quarantine")
-    finally:
-        checked.unpersist()
+    checked.where(F.size("problems") == 0).select(*POST_ROW).write.parquet(f"{root}/valid")
+    checked.where(F.size("problems") > 0).write.parquet(f"{root}/quarantine")
     return spark.read.parquet(f"{root}/quarantine").select("file_name", "id", "problems")
 
 
@@ -118,6 +115,33 @@ def hourly_team_mentions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def file_contents(posts: DataFrame) -> DataFrame:
+    """What each file holds, whatever the order and ids of its rows: ``file_name, posts, content``.
+
+    Every row gives a SHA-256 digest, and ``content`` is the sum of the
+    digests, in four parts. Sums are built up in every task, so a file of any
+    size is compared without bringing its rows together.
+    """
+    # Null fields are left out of the JSON text, which tells them from empty ones.
+    digest = F.sha2(F.to_json(F.struct("timestamp", "user", "text", "country")), 256)
+    part = lambda i: F.conv(F.substring("_digest", 1 + 15 * i, 15), 16, 10).cast("decimal(20,0)")
+    return posts.select("file_name", digest.alias("_digest")).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("posts"), F.concat_ws(" ", *[F.sum(part(i)).cast("string") for i in range(4)]).alias("content")
+    )
+
+
+def redropped_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed files that repeat the posts of one that landed earlier: ``file_name, original, posts``."""
+    listing = read_table(spark, folder, "drop_files").select("file_name", "modified_at")
+    files = staged(listing.join(file_contents(_posts(spark, folder)), "file_name"), "file_contents")
+    same = files.groupBy("posts", "content").agg(
+        F.min_by("file_name", F.struct("modified_at", "file_name")).alias("original"), F.count(F.lit(1)).alias("_files")
+    )
+    originals = staged(same.where("_files > 1").drop("_files"), "repeated_contents")
+    repeated = files.join(originals, ["posts", "content"]).where(F.col("file_name") != F.col("original"))
+    return repeated.select("file_name", "original", "posts")
+
+
 def producer_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Per producer: ``files, empty_files, posts, first_drop, last_drop`` over listed files."""
     listing = read_table(spark, folder, "drop_files").select("file_name", "modified_at", "producer")

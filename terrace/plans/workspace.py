@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -26,3 +26,15 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/terrace/{job}/{uuid.uuid4().hex}"
+
+
+def staged(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written under the shared root and read back.
+
+    What several steps read is computed once. A join with the written table
+    shuffles it anew, which lets adaptive execution split a very common key;
+    it cannot do so right after an aggregation.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
