@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrace.functions.posts import default_blank
-from terrace.functions.tags import Vocabulary, any_hashtags
+from terrace.functions.posts import POST_COLUMNS, default_blank
+from terrace.functions.tags import ANY_HASHTAG, Vocabulary, any_hashtags
 from terrace.operators.ranking import rank_all
 
 LEADERBOARD_KEYS = ["team", "country"]
@@ -68,6 +68,19 @@ def mention_counts(enriched: DataFrame, keys: list[str] | None = None) -> DataFr
     return enriched.groupBy(*keys).agg(F.count(F.lit(1)).alias("mentions"))
 
 
+def distinct_mention_counts(posts: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """Mentions per team and country counting each distinct post once; for tables and streams.
+
+    A post is its five fields (null equal to null). Tagged posts are compared
+    by a 256-bit digest, so neither shuffles nor a stream's state hold texts;
+    untagged posts are dropped before, since tagging depends on the text alone.
+    """
+    tagged = tagged_posts(posts, vocab)
+    digest = F.sha2(F.to_json(F.struct(*POST_COLUMNS)), 256)
+    keyed = default_country(lookup_team(tagged.withColumn("_post", digest), vocab))
+    return mention_counts(keyed.select("_post", *LEADERBOARD_KEYS).dropDuplicates(["_post"]))
+
+
 def merge_counts(prior: DataFrame, delta: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Add ``delta`` mentions into ``prior`` totals, null keys equal to null keys.
 
@@ -197,12 +210,10 @@ def first_tag_by_join(
     the vocabulary (Spark picks broadcast or shuffle from its size). The match
     depends on the text alone, so the leftmost hit is found per distinct text
     (partially aggregated) and joined back on the text: no row ids, which a
-    shuffle would not keep stable, and a text repeated by many posts is a
-    skewed join key that adaptive execution splits. Adds ``matched_hashtag``
+    shuffle would not keep stable. To count mentions only, use
+    :func:`mention_counts_by_join`, which joins nothing back. Adds ``matched_hashtag``
     ('' when none, null for null text) and ``team``.
     """
-    from terrace.functions.tags import ANY_HASHTAG
-
     cands = posts.select(
         F.col(text).alias("_text"),
         F.posexplode(F.regexp_extract_all(F.col(text), F.lit(ANY_HASHTAG), 0)).alias("_pos", "_h"),
@@ -226,3 +237,18 @@ def enrich_posts_by_join(posts: DataFrame, vocabulary: DataFrame, text: str = "t
     """:func:`enrich_posts` for vocabularies too large to inline, through a join."""
     matched = first_tag_by_join(posts, vocabulary, text)
     return default_country(matched.where(F.length("matched_hashtag") > 0))
+
+
+def mention_counts_by_join(posts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """:func:`mention_counts` of raw posts through a join with a ``tag, team`` table.
+
+    Equal posts are counted first, so a text repeated by many posts is matched
+    once and carries its count through the join.
+    """
+    counted = posts.groupBy("text", "country").agg(F.count(F.lit(1)).alias("_n"))
+    hashtags = F.regexp_extract_all("text", F.lit(ANY_HASHTAG), 0)
+    found = counted.select("text", "country", "_n", F.posexplode(hashtags).alias("_pos", "_tag"))
+    tags = vocabulary.select(F.concat(F.lit("#"), F.lower("tag")).alias("_key"), "team")
+    hits = found.join(tags, F.lower("_tag") == F.col("_key"))
+    first = hits.groupBy("text", "country", "_n").agg(F.min_by("team", "_pos").alias("team"))
+    return default_country(first).groupBy(*LEADERBOARD_KEYS).agg(F.sum("_n").alias("mentions"))

@@ -83,13 +83,11 @@ def leaderboard(spark: SparkSession, folder: str) -> DataFrame:
 def leaderboard_by_join(spark: SparkSession, folder: str) -> DataFrame:
     """The batch leaderboard through the join-based matcher: ``rank, team, country, mentions``.
 
-    This is the plan used when the vocabulary is too large to inline: each
-    post's hashtags are equi-joined to the vocabulary table and the leftmost
-    hit per post is kept. Its result equals :func:`leaderboard`.
+    The vocabulary is joined as a table instead of being written into the plan.
+    The result equals :func:`leaderboard`.
     """
     posts = _posts(spark, folder).select("text", "country")
-    enriched = M.enrich_posts_by_join(posts, read_table(spark, folder, "teams"))
-    return M.rank_mentions(M.mention_counts(enriched), distributed=True)
+    return M.rank_mentions(M.mention_counts_by_join(posts, read_table(spark, folder, "teams")), distributed=True)
 
 
 def team_ranking(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,13 +191,10 @@ def approx_distinct_users_per_team(spark: SparkSession, folder: str, lg_entries:
 def distinct_post_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Leaderboard counting each distinct post once: ``rank, team, country, mentions``.
 
-    A post is its five fields, wherever it was dropped. Tagging depends on the
-    text alone, so untagged rows are dropped before the deduplicating shuffle.
+    A post is its five fields, wherever it was dropped.
     """
-    vocab = read_vocabulary(spark, folder)
-    posts = _posts(spark, folder).select(*POST_COLUMNS).where(vocab.has_tag("text"))
-    distinct = posts.dropDuplicates(POST_COLUMNS)
-    return M.rank_mentions(M.mention_counts(M.enrich_posts(distinct, vocab)), distributed=True)
+    posts = _posts(spark, folder).select(*POST_COLUMNS)
+    return M.rank_mentions(M.distinct_mention_counts(posts, read_vocabulary(spark, folder)), distributed=True)
 
 
 def rank_snapshot(spark: SparkSession, folder: str) -> DataFrame:

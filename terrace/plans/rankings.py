@@ -6,22 +6,23 @@ batch ``n`` holds every (team, country) key mentioned in batches ``0..n``.
 
 Instead of re-aggregating all earlier posts for every batch, the job counts
 each batch's delta once, turns deltas into running totals per key, and spreads
-each running total over the batches until the key changes again. Rankings are
-then numbered per batch (``partitionBy(batch_id)``), so the work spreads
-across batches.
+each running total over the batches until the key changes again. This is done
+in blocks of batches, so that a key in very many batches is spread over tasks.
+Rankings are then numbered per batch (``partitionBy(batch_id)``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrace.operators import mentions as M
 from terrace.operators.ranking import attach_row, number_rows, rank_within
-from terrace.plans.workspace import run_folder
+from terrace.plans.workspace import run_folder, staged
 from terrace.sources.tables import read_table, read_text_table, read_vocabulary
 
 KEYS = ["team", "country"]
+BLOCK_BATCHES = 1000
 
 
 def file_batches(listing: DataFrame) -> DataFrame:
@@ -35,28 +36,37 @@ def file_batches(listing: DataFrame) -> DataFrame:
     return numbered.select("file_name", "batch_id")
 
 
-def cumulative_rankings(deltas: DataFrame, last_batch: DataFrame) -> DataFrame:
+def _running_totals(changes: DataFrame, keys: list[str], until: Column) -> DataFrame:
+    """Totals of ``keys`` at every ``step`` from their first change to ``until``: ``keys..., step, mentions``."""
+    by_key = Window.partitionBy(*keys).orderBy("step")
+    running = changes.select(
+        *keys,
+        "step",
+        F.sum("mentions").over(by_key.rowsBetween(Window.unboundedPreceding, 0)).cast("long").alias("mentions"),
+        F.coalesce(F.lead("step").over(by_key) - 1, until).alias("_to"),
+    )
+    return running.select(*keys, F.explode(F.sequence("step", "_to")).alias("step"), "mentions")
+
+
+def cumulative_rankings(deltas: DataFrame, last_batch: DataFrame, block: int = BLOCK_BATCHES) -> DataFrame:
     """Rankings after every batch from per-batch deltas ``batch_id, team, country, mentions``.
 
-    ``last_batch`` is a one-row table holding the highest ``batch_id``.
+    ``last_batch`` is a one-row table holding the highest ``batch_id``. Each
+    block of ``block`` batches starts from the totals of the blocks before it.
     """
-    by_key = Window.partitionBy(*KEYS).orderBy("batch_id")
-    running = deltas.select(
-        "batch_id",
-        *KEYS,
-        F.sum("mentions").over(by_key.rowsBetween(Window.unboundedPreceding, 0)).alias("mentions"),
-        F.lead("batch_id").over(by_key).alias("_next"),
-    )
-    spread = attach_row(running, last_batch)
-    spread = spread.select(
-        F.explode(
-            F.sequence(F.col("batch_id"), F.coalesce(F.col("_next") - 1, F.col("_last")))
-        ).alias("batch_id"),
-        *KEYS,
-        F.col("mentions").cast("long").alias("mentions"),
-    )
+    keys = [*KEYS, "_last"]
+    changes = attach_row(deltas, last_batch).select(*keys, F.col("batch_id").alias("step"), "mentions")
+    block_of = lambda step: F.floor(F.col(step) / block)
+    per_block = changes.groupBy(*keys, block_of("step").alias("step")).agg(F.sum("mentions").alias("mentions"))
+    totals = _running_totals(per_block, keys, block_of("_last"))
+    carried = totals.select(*keys, ((F.col("step") + 1) * block).alias("step"), "mentions").where("step <= _last")
+    # A block's first batch may also change the total that it starts from.
+    changes = changes.unionByName(carried).groupBy(*keys, "step").agg(F.sum("mentions").alias("mentions"))
+    changes = changes.withColumn("_block", block_of("step"))
+    block_end = F.least(F.col("_last"), (F.col("_block") + 1) * block - 1)
+    ranked = _running_totals(changes, [*keys, "_block"], block_end).withColumnRenamed("step", "batch_id")
     order = [F.col("mentions").desc(), F.col("team").asc(), F.col("country").asc()]
-    return rank_within(spread, ["batch_id"], order).select("batch_id", "rank", *KEYS, "mentions")
+    return rank_within(ranked, ["batch_id"], order).select("batch_id", "rank", *KEYS, "mentions")
 
 
 def rankings_per_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,10 +102,10 @@ def batch_rankings(spark: SparkSession, folder: str, out: str | None = None) ->
 def rank_movement(spark: SparkSession, folder: str) -> DataFrame:
     """How each key moved between consecutive rankings: ``batch_id, team, country, rank, previous_rank, movement``.
 
-    A key, once mentioned, is in every later ranking, so its previous row in
-    batch order is batch ``n-1``.
+    A key, once mentioned, is in every later ranking, so its previous row is
+    that of batch ``n-1``. The rankings are written once and joined with themselves.
     """
-    ranked = rankings_per_batch(spark, folder)
-    prev = F.lag("rank").over(Window.partitionBy(*KEYS).orderBy("batch_id"))
-    out = ranked.select("batch_id", *KEYS, "rank", prev.alias("previous_rank"))
+    ranked = staged(rankings_per_batch(spark, folder).select("batch_id", *KEYS, "rank"), "ranks")
+    before = ranked.select((F.col("batch_id") + 1).alias("batch_id"), *KEYS, F.col("rank").alias("previous_rank"))
+    out = ranked.join(before, ["batch_id", *KEYS], "left")
     return out.withColumn("movement", F.col("previous_rank") - F.col("rank"))

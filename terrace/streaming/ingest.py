@@ -7,9 +7,10 @@ records every file taken, so no file is ingested twice, also across restarts.
   post records and writes records and malformed lines to two tables under
   ``batch_id=<n>`` folders. Rewriting a replayed batch replaces its folders,
   so a failure never duplicates rows.
-* The term stream keeps all-time term counts in the state store and, in update
-  mode, writes only the counts a batch changed; the current count of a term is
-  its row with the highest batch id.
+* The term stream keeps all-time term counts in a RocksDB state store and, in
+  update mode, writes only the counts a batch changed; the current count of a
+  term is its row with the highest batch id. Every so many batches all current
+  counts are written together, and earlier changes need not be read any more.
 """
 
 from __future__ import annotations
@@ -20,8 +21,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from terrace.operators import inbox as IB
 from terrace.operators import text as TX
+from terrace.sources.snapshots import committed_numbers
 from terrace.sources.text_files import MAX_FILE_AGE, number_lines, read_lines_stream
+from terrace.streaming.leaderboard import prefer_rocksdb_state, start_with_state_partitions
 
+# Batches between two tables of all current term counts.
+COMPACT_EVERY = 50
 
 # A file's name is the last part of its path.
 BASE_NAME = r"([^/]+)$"
@@ -86,13 +91,20 @@ def ingested(spark: SparkSession, out: str) -> DataFrame:
 
 
 class ChangedCountsWriter:
-    """``foreachBatch`` sink appending the counts a batch changed under its batch id."""
+    """``foreachBatch`` sink writing the counts a batch changed under its batch id.
 
-    def __init__(self, out: str):
-        self.out = out.rstrip("/")
+    Every ``compact_every`` batches, the current count of every key is written
+    to ``<out>/all/through=<n>``.
+    """
+
+    def __init__(self, out: str, key: str = "token", compact_every: int = COMPACT_EVERY):
+        self.out, self.key, self.compact_every = out.rstrip("/"), key, compact_every
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{self.out}/batch_id={batch_id}")
+        changed.write.mode("overwrite").parquet(f"{self.out}/changes/batch_id={batch_id}")
+        if (batch_id + 1) % self.compact_every == 0:
+            counts = current_counts(changed.sparkSession, self.out, self.key, before=batch_id)
+            counts.write.mode("overwrite").parquet(f"{self.out}/all/through={batch_id}")
 
 
 def start_term_stream(
@@ -103,8 +115,14 @@ def start_term_stream(
     max_files: int | None = 1,
     available_now: bool = False,
     trigger_seconds: float = 10,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Streaming word count of text files landing in ``src``."""
+    """Streaming word count of text files landing in ``src``.
+
+    The state holds every distinct term: size ``state_partitions`` to them
+    (``None`` keeps the session's shuffle partition count).
+    """
+    prefer_rocksdb_state(spark)
     lines = spark.readStream.option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE)
     if max_files is not None:
         lines = lines.option("maxFilesPerTrigger", max_files)
@@ -117,11 +135,22 @@ def start_term_stream(
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=f"{trigger_seconds} seconds"
     )
-    return writer.start()
+    return start_with_state_partitions(writer, spark, state_partitions)
+
 
+def current_counts(spark: SparkSession, out: str, key: str = "token", before: int | None = None) -> DataFrame:
+    """Latest count of every key written by :class:`ChangedCountsWriter`.
 
-def current_counts(spark: SparkSession, out: str, key: str = "token") -> DataFrame:
-    """Latest count of every key written by :class:`ChangedCountsWriter`."""
-    written = spark.read.option("basePath", out).parquet(out)
-    latest = written.groupBy(key).agg(F.max_by("count", "batch_id").alias("count"))
+    Reads the newest table of all counts and the changes after it. With
+    ``before``, tables of all counts from that batch on are passed over.
+    """
+    whole = [n for n in committed_numbers(spark, f"{out}/all", "through") if before is None or n < before]
+    changes = spark.read.option("basePath", f"{out}/changes").parquet(f"{out}/changes")
+    changes = changes.select(key, "count", F.col("batch_id").cast("long").alias("batch_id"))
+    if whole:
+        counts = spark.read.parquet(f"{out}/all/through={max(whole)}")
+        changes = changes.where(F.col("batch_id") > max(whole)).unionByName(
+            counts.select(key, "count", F.lit(max(whole)).cast("long").alias("batch_id"))
+        )
+    latest = changes.groupBy(key).agg(F.max_by("count", "batch_id").alias("count"))
     return latest.select(key, F.col("count").cast("long").alias("count"))

@@ -23,6 +23,7 @@ from terrace.functions.posts import POST_COLUMNS
 from terrace.functions.tags import Vocabulary
 from terrace.operators import mentions as M
 from terrace.sources.csv_posts import read_posts_stream
+from terrace.sources.snapshots import committed_numbers
 
 KEYS = M.LEADERBOARD_KEYS
 
@@ -73,21 +74,6 @@ def running_counts(enriched: DataFrame, keys: list[str] | None = None) -> DataFr
     return M.mention_counts(enriched, keys or KEYS)
 
 
-def deduplicated_counts(posts: DataFrame, vocab: Vocabulary) -> DataFrame:
-    """All-time mentions per key counting each distinct post once, across batches and restarts.
-
-    A post is its five fields (null equal to null). The state remembers a
-    256-bit digest of each tagged post rather than the post itself, which keeps
-    the state small; untagged posts never enter it, since tagging depends on
-    the text alone.
-    """
-    tagged = M.tagged_posts(posts, vocab)
-    digest = F.sha2(F.to_json(F.struct(*POST_COLUMNS)), 256)
-    distinct = tagged.withColumn("_post", digest).dropDuplicates(["_post"])
-    enriched = M.default_country(M.lookup_team(distinct, vocab))
-    return M.mention_counts(enriched)
-
-
 def publish_ranking(totals: DataFrame, batch_id: int, out: str) -> None:
     """Rank the full totals and write them to ``<out>/batch_id=<n>``, replacing that folder.
 
@@ -131,7 +117,7 @@ def start_leaderboard(
     if dedupe:
         prefer_rocksdb_state(spark)
         posts = read_posts_stream(spark, src, max_files).select(*POST_COLUMNS)
-        totals = deduplicated_counts(posts, vocab)
+        totals = M.distinct_mention_counts(posts, vocab)
     else:
         totals = running_counts(enriched_stream(spark, src, vocab, max_files))
     writer = (
@@ -162,22 +148,12 @@ def published_rankings(spark: SparkSession, out: str) -> DataFrame:
     return df.select(F.col("batch_id").cast("long").alias("batch_id"), "rank", *KEYS, "mentions")
 
 
-def published_batches(spark: SparkSession, out: str) -> list[int]:
-    """Ids of the completely written batches under ``out``."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    root = path(out)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [f.getPath().getName() for f in fs.listStatus(root)] if fs.exists(root) else []
-    batches = [n for n in names if n.startswith("batch_id=") and fs.exists(path(f"{out.rstrip('/')}/{n}/_SUCCESS"))]
-    return [int(n.removeprefix("batch_id=")) for n in batches]
-
-
 def latest_ranking(spark: SparkSession, out: str) -> DataFrame:
     """The ranking of the highest published batch id: ``rank, team, country, mentions``.
 
     Only that batch's folder is read. Without any published batch it is empty.
     """
-    batches = published_batches(spark, out)
+    batches = committed_numbers(spark, out, "batch_id")
     if not batches:
         return spark.createDataFrame([], "rank long, team string, country string, mentions long")
     return spark.read.parquet(f"{out.rstrip('/')}/batch_id={max(batches)}").select("rank", *KEYS, "mentions")

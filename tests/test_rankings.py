@@ -41,3 +41,12 @@ def test_batch_ids_follow_landing_order(spark):
     got = {r.file_name: r.batch_id for r in rankings.file_batches(listing).collect()}
     assert got == {"a": 0, "b": 1, "c": 2}
 
+
+
+def test_totals_carry_over_blocks_of_batches(spark):
+    changes = [(0, "A", 1), (2, "A", 2), (3, "B", 9), (9, "A", 5)]
+    deltas = spark.createDataFrame([(b, t, "XX", n) for b, t, n in changes], "batch_id long, team string, country string, mentions long")
+    last = spark.createDataFrame([(10,)], "_last long")
+    got = {(r.batch_id, r.team): r.mentions for r in rankings.cumulative_rankings(deltas, last, block=3).collect()}
+    totals = {(b, t): sum(n for at, team, n in changes if team == t and at <= b) for b in range(11) for t in "AB"}
+    assert got == {k: n for k, n in totals.items() if n}
