@@ -12,10 +12,14 @@ Finding the links:
   their four 16-bit quarters. For each of the six pairs of quarters, the bits
   are reordered so that this pair leads, and fingerprints are dealt out by the
   leading half. Every link is found in at least one of the six orders.
+* Many fingerprints may have the same leading half, as a large family of texts
+  has. These are dealt out once more in the same way, by two of the four bytes
+  of the other half, after which at most 65,536 can agree. So no share grows
+  with the size of such a family.
 * Within a share, the fingerprints form a binary trie, held as a sorted array
   whose nodes are index ranges. The trie is joined with itself: pairs of nodes
   descend together, each step adds the bit in which they differ, and a pair is
-  dropped once its differing bits exceed the budget. The leading half has no
+  dropped once its differing bits exceed the budget. The leading bits have no
   budget, so there a node is only paired with itself.
 * A share reports a spanning star per group it finds, never all pairs, and the
   stars are merged across shares as connected components.
@@ -25,30 +29,33 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.llm.components import connected_components
+from terrace.llm.sizes import broadcast_if_small
 from terrace.sources.tables import read_table
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 HASH_SEED = 42
 
-# Fingerprints in one share of the trie join, on average. A share takes a few MB.
+# Fingerprints in one share of the trie join, on average, and the most that may have one leading half
+# in common before they are dealt out by more bits. A share takes a few MB.
 SHARE_SIZE = 1 << 15
 
 # Text is cut into words about this many bytes at a time, so a text of any length fits in memory.
 TEXT_BLOCK = 1 << 20
 _BLANK = re.compile(rb"[\x20\x09-\x0D]")
 
-# The six orders of the 16-bit quarters: the two that must agree lead.
-_QUARTER_ORDERS = [pair + tuple(q for q in range(4) if q not in pair) for pair in combinations(range(4), 2)]
+# The six orders of four parts in which the two that must agree lead.
+_ORDERS = [pair + tuple(p for p in range(4) if p not in pair) for pair in combinations(range(4), 2)]
 
 
 def _shingle_blocks(text: bytes, size: int) -> Iterator[list[bytes]]:
@@ -137,15 +144,11 @@ def _descend(keys: np.ndarray, pairs: np.ndarray, bit: np.uint64, max_bits: int)
     return children[:, pair & (errors <= max_bits)]
 
 
-def _stars(prints: np.ndarray, order: int, max_bits: int) -> pd.DataFrame:
-    """Links from each fingerprint of a share to the first of its group there."""
-    quarters = prints.astype(np.uint64)[:, None] >> np.array([48, 32, 16, 0], np.uint64) & np.uint64(0xFFFF)
-    keys = np.zeros(len(prints), np.uint64)
-    for q in _QUARTER_ORDERS[order]:
-        keys = keys << np.uint64(16) | quarters[:, q]
+def _stars(prints: np.ndarray, keys: np.ndarray, lead: int, max_bits: int) -> pd.DataFrame:
+    """Links from each fingerprint of a share to the first of its group there; ``keys`` are their reordered bits."""
     by_key = np.argsort(keys)
     label = np.arange(len(keys))
-    for a, b in close_pairs(keys[by_key], 32, max_bits):
+    for a, b in close_pairs(keys[by_key], lead, max_bits):
         while len(a):
             low, high = np.minimum(label[a], label[b]), np.maximum(label[a], label[b])
             open_ = low < high
@@ -157,21 +160,38 @@ def _stars(prints: np.ndarray, order: int, max_bits: int) -> pd.DataFrame:
     return pd.DataFrame({"a": prints[by_key][linked], "b": prints[by_key][label[linked]]})
 
 
+def _arranged(bits: str, order: tuple[int, ...], width: int) -> Column:
+    """The lowest four parts of ``width`` bits, in another order."""
+    part = lambda p: F.shiftrightunsigned(bits, width * (3 - p)).bitwiseAND((1 << width) - 1)
+    return reduce(Column.bitwiseOR, [F.shiftleft(part(p), width * (3 - place)) for place, p in enumerate(order)])
+
+
 def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links ``a, b`` that connect distinct fingerprints (column ``print``) within ``max_bits`` (at most 2) bits."""
     if not 0 <= max_bits <= 2:
         raise ValueError("max_bits must be 0, 1 or 2: the bit orders cover no more")
     shares = prints.count() // SHARE_SIZE + 1
-    leads = []
-    for i, (p, q, *_) in enumerate(_QUARTER_ORDERS):
-        quarter = [F.shiftrightunsigned("print", 48 - 16 * x).bitwiseAND(0xFFFF) for x in (p, q)]
-        leads.append(F.struct(F.lit(i).alias("order"), F.pmod(F.xxhash64(*quarter), F.lit(shares)).alias("share")))
-    dealt = prints.select("print", F.inline(F.array(*leads)))
+    halves = [F.struct(F.lit(n).alias("order"), _arranged("print", o, 16).alias("key")) for n, o in enumerate(_ORDERS)]
+    dealt = prints.select("print", F.inline(F.array(*halves))).withColumn("half", F.shiftrightunsigned("key", 32))
+    crowded = dealt.groupBy("order", "half").count().where(F.col("count") > SHARE_SIZE).select("order", "half")
+    crowded = broadcast_if_small(crowded)
+
+    upper = F.col("key").bitwiseAND(-1 << 32)
+    finer = [
+        F.struct(F.lit(n).alias("suborder"), upper.bitwiseOR(_arranged("key", o, 8)).alias("key"), F.lit(48).alias("lead"))
+        for n, o in enumerate(_ORDERS)
+    ]
+    by_half = dealt.join(crowded, ["order", "half"], "left_anti").select(
+        "print", "order", F.lit(0).alias("suborder"), "key", F.lit(32).alias("lead")
+    )
+    by_more = dealt.join(crowded, ["order", "half"], "left_semi").select("print", "order", F.inline(F.array(*finer)))
+    leading = F.when(F.col("lead") == 32, F.shiftrightunsigned("key", 32)).otherwise(F.shiftrightunsigned("key", 16))
+    shared = by_half.union(by_more).withColumn("share", F.pmod(F.xxhash64(leading), F.lit(shares)))
 
     def join_share(key: tuple, share: pd.DataFrame) -> pd.DataFrame:
-        return _stars(share["print"].to_numpy(), key[0], max_bits)
+        return _stars(share["print"].to_numpy(), share["key"].to_numpy().astype(np.uint64), int(key[0]), max_bits)
 
-    return dealt.groupBy("order", "share").applyInPandas(join_share, "a long, b long")
+    return shared.groupBy("lead", "order", "suborder", "share").applyInPandas(join_share, "a long, b long")
 
 
 def near_duplicates(

@@ -8,6 +8,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -70,8 +71,10 @@ def _components(nodes, links):
     return group
 
 
-def test_near_duplicates_match_brute_force(make_docs, monkeypatch):
+@pytest.mark.parametrize("share_size", [simhash.SHARE_SIZE, 4])
+def test_near_duplicates_match_brute_force(make_docs, monkeypatch, share_size):
     monkeypatch.setattr(simhash, "TEXT_BLOCK", 1000)
+    monkeypatch.setattr(simhash, "SHARE_SIZE", share_size)
     base = LONG.split()[:400]
     near = []
     for _ in range(40):
@@ -102,6 +105,18 @@ def test_trie_join_finds_exactly_the_close_pairs():
         assert got == want
 
 
+def test_a_family_with_a_common_half_is_dealt_out_by_more_bits(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "SHARE_SIZE", 16)
+    rng = np.random.default_rng(2)
+    near = np.bitwise_or.reduce(np.int64(1) << rng.integers(0, 32, (400, 4)), axis=1) ^ np.int64(-5 << 40)
+    prints = np.unique(np.r_[near, rng.integers(-(1 << 63), 1 << 63, 100)]).tolist()
+    found = simhash.fingerprint_links(spark.createDataFrame([(p,) for p in prints], "print long")).collect()
+    bits = lambda a, b: ((a ^ b) & (1 << 64) - 1).bit_count()
+    close = [(a, b) for a, b in combinations(prints, 2) if bits(a, b) <= 2]
+    assert len(close) > 100
+    assert _components(prints, found) == _components(prints, close)
+
+
 def test_components_of_chains_stars_and_nothing(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(10, 40)] + [(7, 7), (None, 3), (9, 8), (8, 9)]
     got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
