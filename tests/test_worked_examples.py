@@ -1,4 +1,4 @@
-"""Mention and file jobs over a handful of made-up posts, with results worked out by hand."""
+"""Mention, file and text jobs over a handful of made-up rows, with results worked out by hand."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from terrace.plans import mentions, quality
+from terrace.plans import mentions, quality, rankings, words
 
 POSTS = [
     ("f1", 1, "2026-06-01T10:00:00Z", "ann", "go #Red", "RD"),
@@ -18,6 +18,9 @@ POSTS = [
     ("f3", 1, "2026-06-01T11:00:00+02:00", "bob", "#RED", ""),
 ]
 LISTING = [("f1", "2026-06-01 10:45:00", "p1"), ("f2", "2026-06-01 10:50:00", "p1"), ("f4", "2026-06-02 00:00:00", "p2")]
+SAVED = [("Red", "RD", 4), ("Red", "RD", 1), ("Gone", "--", 2), (None, None, 3), (None, None, 1)]
+LINES = [("a", 1, "Red red 中文"), ("a", 2, ""), ("b", 1, "red-hot"), ("b", 2, "Hot")]
+DOCUMENTS = [(1, "It is\nit"), (2, None), (3, "")]
 F1, F2, F4 = datetime(2026, 6, 1, 10, 45), datetime(2026, 6, 1, 10, 50), datetime(2026, 6, 2)
 
 EXPECTED = [
@@ -44,6 +47,20 @@ EXPECTED = [
     ]),
     (quality.producer_activity, [("p1", 2, 0, 5, F1, F2), ("p2", 1, 1, 0, F4, F4)]),
     (quality.redropped_files, []),
+    (mentions.compact_standings, [(None, None, 4, 2, False), ("Gone", "--", 2, 1, False), ("Red", "RD", 5, 2, True)]),
+    (rankings.batch_rankings, [
+        (0, 1, "Red", "RD", 2), (0, 2, "Blue", "--", 1),
+        (1, 1, "Red", "RD", 2), (1, 2, "Blue", "--", 1), (1, 3, "Blue", "RD", 1),
+        (2, 1, "Red", "RD", 2), (2, 2, "Blue", "--", 1), (2, 3, "Blue", "RD", 1),
+    ]),
+    (rankings.rank_movement, [
+        (0, "Blue", "--", 2, None, None), (0, "Red", "RD", 1, None, None),
+        (1, "Blue", "--", 2, 2, 0), (1, "Blue", "RD", 3, None, None), (1, "Red", "RD", 1, 1, 0),
+        (2, "Blue", "--", 2, 2, 0), (2, "Blue", "RD", 3, 3, 0), (2, "Red", "RD", 1, 1, 0),
+    ]),
+    (words.file_word_report, [("a", 1, "red", 2, 2, 3), ("a", 2, "中文", 1, 2, 3), ("b", 1, "hot", 2, 2, 3), ("b", 2, "red", 1, 2, 3)]),
+    (words.term_document_frequency, [("hot", 1, 2), ("red", 2, 3), ("中文", 1, 1)]),
+    (words.document_word_report, [(1, "it", 2, 3, 3), (2, "is", 1, 3, 3)]),
 ]
 
 
@@ -56,6 +73,9 @@ def folder(spark, tmp_path_factory):
         "tweets": spark.createDataFrame(POSTS, post),
         "drop_files": listing.withColumn("modified_at", F.to_timestamp_ntz("modified_at")),
         "teams": spark.createDataFrame([("Red", "red", "RD"), ("Blue", "blue", "BL")], "team string, tag string, country string"),
+        "standings_snapshot": spark.createDataFrame(SAVED, "team string, country string, mentions long"),
+        "text_lines": spark.createDataFrame(LINES, "file_name string, line_no int, value string"),
+        "documents": spark.createDataFrame(DOCUMENTS, "doc_id long, text string"),
     }
     for name, table in tables.items():
         table.write.parquet(f"{out}/{name}.parquet")
@@ -64,4 +84,5 @@ def folder(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("job,rows", EXPECTED, ids=[job.__name__ for job, _ in EXPECTED])
 def test_job_returns_the_rows_worked_out(spark, folder, job, rows):
-    assert sorted(map(tuple, job(spark, folder).collect())) == rows
+    nulls_first = lambda row: [(v is not None, v) for v in row]
+    assert sorted(map(tuple, job(spark, folder).collect()), key=nulls_first) == sorted(rows, key=nulls_first)
