@@ -11,9 +11,10 @@ largest sum of densities holds the article. The lowest density on the path
 from it up to the body is the threshold for further text: an element beside
 the path that reaches it belongs to the article too.
 
-What can never be the article is taken out of the tree first: scripts, forms,
-navigation, headers, footers, sidebars, and elements named as adverts, notices
-or comments.
+What can never be the article is taken out of the tree first: scripts,
+navigation, headers, footers and sidebars. So are forms and elements named as
+adverts, menus, notices or comments, but not one that wraps the article: many
+pages stand in a form as a whole, or name a wrapper after the sidebar beside it.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ _INLINE = {
     "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
     "time", "tt", "u", "var", "wbr",
 }
-_NOT_ARTICLE = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu"}
+_NOT_ARTICLE = {"head", "nav", "footer", "aside", "button", "select", "dialog", "menu"}
 _NOT_ARTICLE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "alert", "dialog", "menu"}
 # Words in an element's class or id that mark it as no part of the article.
 _NOT_ARTICLE_NAMES = re.compile(
@@ -45,6 +46,12 @@ _NOT_ARTICLE_NAMES = re.compile(
     r"navigation|newsletter|notices?|pagination|popup|promo\w*|related|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|"
     r"widget)(?:$|[\s_-])"
 )
+# Names that only say what an element has or lacks.
+_HAS_OR_LACKS = re.compile(r"(?:^|(?<=[\s_-]))(?:has|with|without|no)[_-]\S*")
+# An element so named, or a form, wraps the article if it holds more than this share of the page's text
+# outside links. What readers write, or must agree to, can be longer than the article, so there it takes more.
+_WRAPPER_SHARE, _LONG_WRAPPER_SHARE = 0.5, 0.9
+_LONG_NAMES = re.compile(r"comment|cookie|disqus|notice|respond")
 # Elements that a start tag ends, when they are still open.
 _CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _SCOPES = {"ul", "ol", "dl", "table", "article", "section", "div", "main", "body", "blockquote", "aside", "nav"}
@@ -55,26 +62,26 @@ _ATTRIBUTE = re.compile(r"\b(class|id|role|hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'(
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "parts", "skip", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "parent", "parts", "skip", "chars", "tags", "link_chars", "link_tags", "density", "most", "plain", "marks")
 
-    def __init__(self, tag: str, parent: _Element | None, skip: bool = False):
-        self.tag, self.parent, self.skip = tag, parent, skip
+    def __init__(self, tag: str, parent: _Element | None, most: float = -1):
+        self.tag, self.parent, self.most, self.skip = tag, parent, most, False
         self.parts: list[_Element | str] = []
-        self.chars = self.tags = self.link_chars = self.link_tags = 0
+        self.plain = self.marks = self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
 
 
-def _is_no_article(tag: str, attributes: str, parent: _Element) -> bool:
+def _most_without_article(tag: str, attributes: str, parent: _Element) -> float:
+    """The largest share of a page's text that an element can hold and be no part of the article; -1 for an ordinary element."""
     if tag in _NOT_ARTICLE or (tag == "header" and not _within_article(parent)):
-        return True
+        return 1
     named = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _ATTRIBUTE.finditer(attributes)} if attributes else {}
-    if tag in ("html", "body", "article", "main"):
-        return False
-    return (
-        "hidden" in named
-        or named.get("role") in _NOT_ARTICLE_ROLES
-        or any(_NOT_ARTICLE_NAMES.search(named.get(k, "")) for k in ("class", "id"))
-    )
+    if tag != "main" and tag != "article" and ("hidden" in named or named.get("role") in _NOT_ARTICLE_ROLES):
+        return 1
+    names = [m[0] for k in ("class", "id") for m in _NOT_ARTICLE_NAMES.finditer(_HAS_OR_LACKS.sub("", named.get(k, "")))]
+    if tag == "main" or not names:
+        return _WRAPPER_SHARE if tag == "form" else -1
+    return _LONG_WRAPPER_SHARE if any(map(_LONG_NAMES.search, names)) else _WRAPPER_SHARE
 
 
 def _within_article(node: _Element | None) -> bool:
@@ -133,7 +140,7 @@ def _parse(html: str) -> list[_Element]:
             opened = None if opened.tag in _SCOPES else opened.parent
         if opened is not None:
             node = opened.parent
-        new = _Element(tag, node, node.skip or _is_no_article(tag, m[3], node))
+        new = _Element(tag, node, _most_without_article(tag, m[3], node))
         node.parts.append(new)
         nodes.append(new)
         if tag not in _VOID and not m[3].endswith("/"):
@@ -141,12 +148,28 @@ def _parse(html: str) -> list[_Element]:
     return nodes
 
 
+def _leave_out(nodes: list[_Element]) -> None:
+    """Skip the elements that are no part of the article, with all below them, but none that wraps it."""
+    for n in reversed(nodes):
+        if n.most == 1:
+            continue
+        n.chars = sum(len("".join(p.split())) for p in n.parts if isinstance(p, str))
+        if n.parent is not None:
+            n.parent.plain += 0 if n.tag == "a" else n.plain + n.chars
+            # An article named as a comment or advert doesn't mark where the article is.
+            n.parent.marks += n.marks + (n.tag in ("article", "main") and n.most < 0)
+    body = nodes[0]
+    text = body.plain + body.chars
+    for n in nodes[1:]:
+        wraps = n.plain + n.chars > n.most * text or n.marks == body.marks > 0
+        n.skip = n.parent.skip or n.most == 1 or n.most > 0 and n.tag != "article" and not wraps
+
+
 def _measure(nodes: list[_Element]) -> None:
     """Fill in the characters, tags and density of all elements, children before parents."""
     for n in reversed(nodes):
         if n.skip:
             continue
-        n.chars += sum(len("".join(p.split())) for p in n.parts if isinstance(p, str))
         if n.tag == "a":
             n.link_chars, n.link_tags = n.chars, n.tags + 1
         if n.parent is not None:
@@ -219,6 +242,7 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     nodes = _parse(html)
+    _leave_out(nodes)
     _measure(nodes)
     blocks: list[list[str]] = []
     for node in _article(nodes):

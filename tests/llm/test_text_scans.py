@@ -142,6 +142,30 @@ def test_odd_pages(html, text):
     assert html_text.main_text(html) == text
 
 
+STORY = "<h1>News</h1><p>The first part of a story, long enough.</p><p>And its second part, which is as long.</p>"
+
+
+@pytest.mark.parametrize(
+    "start,end",
+    [
+        ('<div class="content has-sidebar">', "</div>"), ('<div class="no-right-sidebar no-comments">', "</div>"),
+        ('<div id="page" class="sidebar-left">', "</div>"), ('<form id="aspnetForm" action="/">', "</form>"),
+        ('<div class="menu-open"><main>', "</main></div>"), ('<div class="comments-open"><article>', "</article></div>"),
+    ],
+)
+def test_an_element_that_wraps_the_article_is_not_left_out(start, end):
+    text = html_text.main_text(STORY)
+    assert text.count("part") == 2
+    beside = '<form>Search <input></form><div class="sidebar">Other stories</div>'
+    assert html_text.main_text(f"<body>{start}{STORY}{beside}{end}</body>") == text
+
+
+def test_comments_longer_than_the_article_are_left_out():
+    # Made-up readers' comments.
+    comments = '<article class="comment-body"><p>I read this twice and liked it a lot.</p></article>' * 10
+    assert html_text.main_text(f'<div>{STORY}</div><div id="comments">{comments}</div>') == html_text.main_text(STORY)
+
+
 def test_extracted_pages_keep_other_columns(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "old"), (2, None, None, None)], "page_id long, url string, html string, text string")
     got = html_text.extract_text(pages).orderBy("page_id")
