@@ -9,7 +9,9 @@ with the characters ``C`` and tags ``T`` below the element, those in links
 ``LC`` and ``LT``, and ``b`` for the body. The element whose children have the
 largest sum of densities holds the article. The lowest density on the path
 from it up to the body is the threshold for further text: an element beside
-the path that reaches it belongs to the article too.
+the path that reaches it belongs to the article too. So do headings, paragraphs
+and further ``<article>`` elements there, and text that stands in no element of
+its own. The innermost ``<article>`` on the path is taken as a whole.
 
 What can never be the article is taken out of the tree first: scripts,
 navigation, headers, footers and sidebars. So are forms and elements named as
@@ -22,6 +24,7 @@ from __future__ import annotations
 import math
 import re
 from html import unescape
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -85,7 +88,7 @@ def _most_without_article(tag: str, attributes: str, parent: _Element) -> float:
 
 
 def _within_article(node: _Element | None) -> bool:
-    while node is not None and node.tag != "article":
+    while node is not None and node.tag not in ("article", "main"):
         node = node.parent
     return node is not None
 
@@ -186,31 +189,41 @@ def _measure(nodes: list[_Element]) -> None:
             n.density = n.chars / tags * max(math.log(n.chars / links * tags / link_tags), 0.0) / math.log(max(base, 1) + 1)
 
 
-def _article(nodes: list[_Element]) -> list[_Element]:
-    """The elements that hold the article, in page order."""
+def _keep_article(nodes: list[_Element]) -> None:
+    """Take out of the tree what stands beside the article."""
     sums = {id(n): 0.0 for n in nodes}
     for n in nodes[1:]:
         sums[id(n.parent)] += n.density
-    best = max((n for n in nodes if not n.skip), key=lambda n: sums[id(n)])
-    path = [best]
+    path = [max((n for n in nodes if not n.skip), key=lambda n: sums[id(n)])]
     while path[-1].parent is not None:
         path.append(path[-1].parent)
     threshold = min(n.density for n in path)
-    named = next((n for n in path if n.tag in ("article", "main")), None)
-    if named is not None:
-        return [named]
-    # From the body down, take in what stands beside the path and is dense enough, or is a heading or paragraph.
-    before: list[_Element] = []
-    after: list[_Element] = []
-    for node, below in zip(path[:0:-1], path[-2::-1]):
-        beside = [p for p in node.parts if isinstance(p, _Element)]
-        chosen = [
-            p is below or not p.skip and p.chars > 0 and (p.density >= threshold or p.tag in _TEXT_TAGS) for p in beside
-        ]
-        at = beside.index(below)
-        before += [p for p, good in zip(beside[:at], chosen) if good]
-        after[:0] = [p for p, good in zip(beside[at + 1 :], chosen[at + 1 :]) if good]
-    return [*before, best, *after]
+    whole = next((i for i, n in enumerate(path) if n.tag == "article"), 0)
+    for node, below in zip(path[whole + 1 :], path[whole:]):
+        parts: list[_Element | str] = []
+        for inline, run in groupby(node.parts, lambda p: isinstance(p, str) or p.tag in _INLINE):
+            run = list(run)
+            if not inline:
+                parts += [p for p in run if p is below or _is_text(p, threshold)]
+            elif any(p is below for p in run) or _is_plain(run):
+                parts += run
+            else:
+                parts.append(" ")
+        node.parts = parts
+
+
+def _is_text(element: _Element, threshold: float) -> bool:
+    if element.skip or not element.chars:
+        return False
+    article = element.tag == "article" and element.most < 0 and 2 * element.link_chars < element.chars
+    return element.density >= threshold or element.tag in _TEXT_TAGS or article
+
+
+def _is_plain(run: list[_Element | str]) -> bool:
+    """Whether text between block elements is mostly outside links."""
+    links = sum(p.link_chars for p in run if isinstance(p, _Element) and not p.skip)
+    chars = sum(len("".join(p.split())) if isinstance(p, str) else p.chars * (not p.skip) for p in run)
+    return chars > 2 * links
 
 
 _TEXT_TAGS = {"h1", "h2", "h3", "h4", "h5", "h6", "p", "blockquote", "pre"}
@@ -244,9 +257,9 @@ def main_text(html: str | None) -> str:
     nodes = _parse(html)
     _leave_out(nodes)
     _measure(nodes)
+    _keep_article(nodes)
     blocks: list[list[str]] = []
-    for node in _article(nodes):
-        _blocks(node, blocks)
+    _blocks(nodes[0], blocks)
     texts = (" ".join("".join(b).split()) for b in blocks)
     return "\n\n".join(t for t in texts if t)
 

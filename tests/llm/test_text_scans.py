@@ -166,6 +166,20 @@ def test_comments_longer_than_the_article_are_left_out():
     assert html_text.main_text(f'<div>{STORY}</div><div id="comments">{comments}</div>') == html_text.main_text(STORY)
 
 
+@pytest.mark.parametrize(
+    "html,text",
+    [
+        ("<main><h1>News</h1><article><p>One long part.<p>And more of it.</article></main>", "News|One long part.|And more of it."),
+        ("<main><header><h1>News</h1></header><article><p>One long part.</article></main>", "News|One long part."),
+        ("<article><p>One long part.<p>And more.<p>And more.</article><article><p>The end.</article>", "One long part.|And more.|And more.|The end."),
+        ("<div>Bare <b>text</b> first.<div><p>One long part.<p>And more of it.</div>Bare text last.</div>", "Bare text first.|One long part.|And more of it.|Bare text last."),
+        ("<div><a>Home</a> | <a>About</a><div><p>One long part.<p>And more of it.</div></div>", "One long part.|And more of it."),
+    ],
+)
+def test_text_beside_the_densest_element_is_kept(html, text):
+    assert html_text.main_text(html).split("\n\n") == text.split("|")
+
+
 def test_extracted_pages_keep_other_columns(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "old"), (2, None, None, None)], "page_id long, url string, html string, text string")
     got = html_text.extract_text(pages).orderBy("page_id")
