@@ -11,12 +11,13 @@ which is 1 when the term gives the entity away for certain and 0 when it tells
 nothing. Terms above a threshold are taken out wherever they stand near that
 entity: removed when the disclosure is complete, else replaced by their class.
 
-A term must have been seen near the entity in several different surroundings,
-so copies of one text are not evidence.
+A term must have been seen near the entity in several different texts, so
+copies of one text are not evidence.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 
@@ -33,7 +34,7 @@ KINDS = ("email", "ip", "card", "phone")
 # Words on either side of an entity that may give it away.
 CONTEXT_WORDS = 8
 MIN_DISCLOSURE = 0.9
-MIN_SURROUNDINGS = 3
+MIN_TEXTS = 3
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -45,7 +46,7 @@ _WORD = re.compile(r"[^\W_]+")
 _NEAR_CHARS = 40 * CONTEXT_WORDS
 
 _FOUND = (
-    "entities array<struct<kind:string,start:int,end:int,value:string,around:string,"
+    "entities array<struct<kind:string,start:int,end:int,value:string,digest:string,"
     "near:array<struct<term:string,start:int,end:int>>>>"
 )
 
@@ -86,8 +87,9 @@ def find_entities(text: str) -> list[tuple[str, int, int]]:
 
 
 def _described(text: str | None) -> list[tuple]:
-    """The entities of a text with their value and the words around them."""
+    """The entities of a text with their value, the text's digest and the words around them."""
     found, rows = find_entities(text or ""), []
+    digest = hashlib.md5(text.encode()).hexdigest() if found else ""
     taken = sorted((s, e) for _, s, e in found)
     for kind, start, end in found:
         left = max(0, start - _NEAR_CHARS)
@@ -95,14 +97,13 @@ def _described(text: str | None) -> list[tuple]:
         after = [(m[0].lower(), end + m.start(), end + m.end()) for m in _WORD.finditer(text[end : end + _NEAR_CHARS])]
         near = before[-CONTEXT_WORDS:] + after[:CONTEXT_WORDS]
         near = [w for w in near if not any(s < w[2] and w[1] < e for s, e in taken if abs(s - start) < 2 * _NEAR_CHARS)]
-        around = " ".join(w[0] for w in before[-1:] + after[:1])
         value = text[start:end].lower() if kind in ("email", "ip") else re.sub(r"[^0-9]", "", text[start:end])
-        rows.append((kind, start, end, value, around, near))
+        rows.append((kind, start, end, value, digest, near))
     return rows
 
 
 def _entities(texts: pd.Series) -> pd.DataFrame:
-    names = ("kind", "start", "end", "value", "around", "near")
+    names = ("kind", "start", "end", "value", "digest", "near")
     terms = ("term", "start", "end")
     rows = [[dict(zip(names, (*e[:5], [dict(zip(terms, w)) for w in e[5]]))) for e in _described(t)] for t in texts]
     return pd.DataFrame({"entities": rows})
@@ -113,19 +114,19 @@ def disclosing_terms(
     docs: DataFrame,
     text: str,
     min_disclosure: float = MIN_DISCLOSURE,
-    min_surroundings: int = MIN_SURROUNDINGS,
+    min_texts: int = MIN_TEXTS,
 ) -> DataFrame:
     """``value, term, disclosure`` for the terms that reveal an entity more than ``min_disclosure``.
 
-    ``mentions`` has a row per entity mention (``row, value, around, near``).
+    ``mentions`` has a row per entity mention (``row, value, digest, near``).
     Probabilities are shares of documents, over all of ``docs``; only terms
-    with enough different surroundings are looked up there.
+    seen near the entity in enough different texts are looked up there.
     """
     total = docs.count()
     held = mentions.groupBy("value").agg(F.count_distinct("row").alias("n_entity")).where(F.col("n_entity") < total)
-    near = mentions.select("row", "value", "around", F.explode(F.array_distinct(F.col("near")["term"])).alias("term"))
+    near = mentions.select("row", "value", "digest", F.explode(F.array_distinct(F.col("near")["term"])).alias("term"))
     pairs = near.groupBy("value", "term").agg(
-        F.count_distinct("row").alias("n_both"), F.count_distinct("around").alias("surroundings")
+        F.count_distinct("row").alias("n_both"), F.count_distinct("digest").alias("texts")
     )
 
     def disclosure(n_term: str) -> Column:
@@ -134,7 +135,7 @@ def disclosing_terms(
 
     # A term is in at least as many documents as have it near an entity, which rules out all common words.
     near_any = near.groupBy("term").agg(F.count_distinct("row").alias("n_near"))
-    pairs = pairs.where(F.col("surroundings") >= min_surroundings).join(near_any, "term").join(held, "value")
+    pairs = pairs.where(F.col("texts") >= min_texts).join(near_any, "term").join(held, "value")
     pairs = pairs.where(disclosure("n_near") >= min_disclosure).checkpoint()
     if pairs.isEmpty():
         return pairs.select("value", "term", F.lit(0.0).alias("disclosure"))

@@ -94,6 +94,14 @@ def test_terms_that_give_an_entity_away_are_found_and_taken_out(make_docs):
     assert pii.find_personal_data(docs.where("false")).count() == 0
 
 
+def test_terms_in_fixed_wording_give_an_entity_away(make_docs):
+    # Made-up contact lines; one name always goes with one address.
+    texts = [f"About topic{i}. Contact Jane Doe at jd@x.example for details" for i in range(6)]
+    texts += [f"About thing{i}. Contact us at p{i}@x.example for details" for i in range(30)]
+    rows = pii.find_personal_data(make_docs(texts)).collect()
+    assert {texts[r.doc_id][s.start : s.end] for r in rows for s in r.spans if s.kind == "term"} == {"Jane", "Doe"}
+
+
 def test_leaked_items_are_found_and_others_left_alone(spark, make_docs):
     vocabulary = ["the", "of", "to"] + [f"term{i}" for i in range(200)]
     say = lambda n: " ".join(RNG.choice(vocabulary) for _ in range(n))
