@@ -8,8 +8,9 @@ term reveals is estimated from the corpus. For a term ``t`` near an entity ``e``
     disclosure = PMI(t; e) / IC(e),   IC(e) = -log2 p(e),   PMI(t; e) = log2 p(e | t) / p(e)
 
 which is 1 when the term gives the entity away for certain and 0 when it tells
-nothing. Terms above a threshold are taken out wherever they stand near that
-entity: removed when the disclosure is complete, else replaced by their class.
+nothing. Terms above a threshold are taken out wherever they stand, also far
+from the entity and in texts without it, as they would still tell what was
+removed: they go when the disclosure is complete, else their class replaces them.
 
 A term must have been seen near the entity in several different texts, so
 copies of one text are not evidence.
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -109,6 +111,37 @@ def _entities(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"entities": rows})
 
 
+def _distinct_words(text: str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))
+
+
+def _term_places(texts: pd.Series, terms: pd.Series) -> pd.Series:
+    """Every place of a text's telling terms outside its entities, with their disclosure."""
+
+    def places(text: str, known: dict[str, float]) -> list[dict]:
+        entities = sorted((s, e) for _, s, e in find_entities(text))
+        starts, ends = [s for s, _ in entities], [0]
+        for _, end in entities:
+            ends.append(max(ends[-1], end))
+        return [
+            {"start": m.start(), "end": m.end(), "kind": "term", "disclosure": known[m[0].lower()]}
+            for m in _WORD.finditer(text)
+            if m[0].lower() in known and ends[bisect_right(starts, m.end() - 1)] <= m.start()
+        ]
+
+    return pd.Series([places(x, {t["term"]: t["disclosure"] for t in known}) for x, known in zip(texts, terms)], dtype=object)
+
+
+def term_places(docs: DataFrame, revealing: DataFrame, text: str) -> DataFrame:
+    """``print, terms``: the places of revealing terms (``term, disclosure``) in each distinct text that holds some."""
+    texts = docs.select(F.md5(F.col(text).cast("binary")).alias("print"), F.col(text).alias("text"))
+    held = texts.select("print", F.explode(_distinct_words("text")).alias("term")).join(revealing, "term").distinct()
+    held = held.groupBy("print").agg(F.collect_list(F.struct("term", "disclosure")).alias("known"))
+    places = F.pandas_udf(_term_places, "array<struct<start:int,end:int,kind:string,disclosure:double>>")
+    found = texts.join(broadcast_if_small(held), "print").select("print", places("text", "known").alias("terms"))
+    return found.groupBy("print").agg(F.first("terms").alias("terms"))
+
+
 def disclosing_terms(
     mentions: DataFrame,
     docs: DataFrame,
@@ -140,8 +173,7 @@ def disclosing_terms(
     if pairs.isEmpty():
         return pairs.select("value", "term", F.lit(0.0).alias("disclosure"))
     terms = broadcast_if_small(pairs.select("term").distinct())
-    words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))
-    counts = docs.select(F.explode(words).alias("term")).join(terms, "term").groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    counts = docs.select(F.explode(_distinct_words(text)).alias("term")).join(terms, "term").groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
     scored = pairs.join(counts, "term").select("value", "term", disclosure("n_term").alias("disclosure"))
     return scored.where(F.col("disclosure") >= min_disclosure)
 
@@ -155,19 +187,18 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     text holds none; repeated rows each get their row.
     """
     found = docs.select(
-        F.col(doc_id).alias("doc_id"), F.monotonically_increasing_id().alias("row"), F.pandas_udf(_entities, _FOUND)(text)["entities"].alias("entities")
+        F.col(doc_id).alias("doc_id"),
+        F.monotonically_increasing_id().alias("row"),
+        F.md5(F.col(text).cast("binary")).alias("print"),
+        F.pandas_udf(_entities, _FOUND)(text)["entities"].alias("entities"),
     ).checkpoint()
-    mentions = found.select("row", F.inline("entities"))
-    revealing = broadcast_if_small(disclosing_terms(mentions, docs, text))
-    near = mentions.select("row", "value", F.inline("near"))
-    terms = near.join(revealing, ["value", "term"]).groupBy("row", "start", "end").agg(F.max("disclosure").alias("disclosure"))
-    terms = terms.groupBy("row").agg(
-        F.array_sort(F.collect_list(F.struct("start", "end", F.lit("term").alias("kind"), "disclosure"))).alias("terms")
-    )
+    revealing = disclosing_terms(found.select("row", F.inline("entities")), docs, text)
+    revealing = broadcast_if_small(revealing.groupBy("term").agg(F.max("disclosure").alias("disclosure")))
+    terms = broadcast_if_small(term_places(docs, revealing, text))
     as_span = lambda s, kind, sure: F.struct(kind.alias("kind"), s["start"].alias("start"), s["end"].alias("end"), sure.alias("disclosure"))
     entities = F.transform("entities", lambda s: as_span(s, s["kind"], F.lit(1.0)))
     revealed = F.coalesce(F.transform("terms", lambda s: as_span(s, s["kind"], s["disclosure"])), F.array())
-    return found.join(terms, "row", "left").select("doc_id", F.concat(entities, revealed).alias("spans"))
+    return found.join(terms, "print", "left").select("doc_id", F.concat(entities, revealed).alias("spans"))
 
 
 def _sanitized(texts: pd.Series, spans: pd.Series) -> pd.Series:

@@ -102,6 +102,17 @@ def test_terms_in_fixed_wording_give_an_entity_away(make_docs):
     assert {texts[r.doc_id][s.start : s.end] for r in rows for s in r.spans if s.kind == "term"} == {"Jane", "Doe"}
 
 
+def test_telling_terms_are_taken_out_wherever_they_stand(make_docs):
+    # Made-up mentions of one address.
+    far = " and so on" * 20
+    texts = [f"n{i} falcon boss@x.example{far} Falcon falcon@y.example" for i in range(20)] + ["only falcon here"] * 2
+    docs = make_docs(texts + [f"other text {i}" for i in range(200)] + [None])
+    found = pii.find_personal_data(docs)
+    clean = {r[0]: r[1] for r in docs.join(found, "doc_id").select("doc_id", pii.sanitized("text", "spans")).collect()}
+    assert len(clean) == 223 and not any("falcon" in (t or "").lower() for t in clean.values())
+    assert clean[0].count("[TERM]") >= 2 and clean[20] == clean[21] == "only [TERM] here"
+
+
 def test_leaked_items_are_found_and_others_left_alone(spark, make_docs):
     vocabulary = ["the", "of", "to"] + [f"term{i}" for i in range(200)]
     say = lambda n: " ".join(RNG.choice(vocabulary) for _ in range(n))
