@@ -6,8 +6,9 @@ so a failed run has lost no finished stage and no plan spans two of them. The
 first four stages keep the columns of ``docs`` and only remove documents. The
 last one gives every document its places in the mix.
 
-Rows that share a ``doc_id`` stay or go together, and rows without one are
-only removed for their language. A null text counts as empty.
+Every row is a document of its own, also where rows share a ``doc_id`` or have
+none. The ids only decide which of several copies stays. A null text counts as
+empty.
 """
 
 from __future__ import annotations
@@ -21,15 +22,30 @@ from terrace.llm.language import MIN_SCORE, UNKNOWN, fit_languages, is_held_out,
 from terrace.llm.mixing import mix_sources
 from terrace.llm.simhash import near_duplicates
 from terrace.llm.sizes import broadcast_if_small
-from terrace.plans.workspace import run_folder
+from terrace.plans.workspace import run_folder, staged
 from terrace.sources.tables import read_table
 
 PLACE_COLUMNS = ("mix_epoch", "mix_block", "mix_position")
 
 
+ROW = "corpus_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique number for each row, written down so that every later read finds the same one."""
+    return staged(docs.withColumn(ROW, F.monotonically_increasing_id()), "corpus-rows")
+
+
 def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ``doc_id`` is in ``gone``; texts only move when that list is long."""
-    return docs.join(broadcast_if_small(gone.select("doc_id")), "doc_id", "left_anti")
+    """Numbered ``docs`` without the rows in ``gone``; texts only move when that list is long."""
+    return docs.join(broadcast_if_small(gone.select(ROW)), ROW, "left_anti").drop(ROW)
+
+
+def _all_but_first(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of each group (``doc_id`` as row number, ``of``) but the one with the smallest id; rows without an id come last."""
+    members = groups.select(F.col("doc_id").alias(ROW), "of").join(docs.select(ROW, "doc_id"), ROW).checkpoint()
+    first = members.groupBy("of").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias("first"))
+    return members.join(first.select(f"first.{ROW}"), ROW, "left_anti")
 
 
 def identified_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,33 +59,31 @@ def identified_language(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of equal texts, the one with the smallest id."""
-    by_id = exact_duplicates(docs).groupBy("doc_id").agg(
-        F.bool_or("kept").alias("stays"), F.bool_and("kept").alias("all_stay")
-    )
-    by_id = by_id.where("NOT all_stay").checkpoint()
-    left = _without(docs, by_id.where("NOT stays"))
-    # Ids of which some rows stay and some go are rows written more than once.
-    return left if by_id.where("stays AND doc_id IS NOT NULL").isEmpty() else left.distinct()
+    docs = _numbered(docs)
+    copies = exact_duplicates(docs, ROW).where("group_size > 1")
+    return _without(docs, _all_but_first(docs, copies.withColumnRenamed("keep_id", "of")))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies, the one with the smallest id."""
-    by_id = near_duplicates(docs).groupBy("doc_id").agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays"))
-    return _without(docs, by_id.where("NOT stays"))
+    docs = _numbered(docs)
+    return _without(docs, _all_but_first(docs, near_duplicates(docs, ROW).withColumnRenamed("component_id", "of")))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no item of the ``benchmark`` table."""
-    return _without(docs, benchmark_leaks(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct())
+    docs = _numbered(docs)
+    leaks = benchmark_leaks(docs, read_table(spark, folder, "benchmark"), ROW)
+    return _without(docs, leaks.select(F.col("doc_id").alias(ROW)).distinct())
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents at their places in the mix: a row for each, with ``mix_epoch, mix_block, mix_position``."""
-    places = mix_sources(docs).select(
-        F.col("doc_id").alias("placed_id"), *[F.col(c.removeprefix("mix_")).alias(c) for c in PLACE_COLUMNS]
+    docs = _numbered(docs.drop(*PLACE_COLUMNS))
+    places = mix_sources(docs, ROW).select(
+        F.col("doc_id").alias(ROW), *[F.col(c.removeprefix("mix_")).alias(c) for c in PLACE_COLUMNS]
     )
-    docs = docs.drop(*PLACE_COLUMNS)
-    return docs.join(places, docs["doc_id"].eqNullSafe(places["placed_id"])).select(docs["*"], *PLACE_COLUMNS)
+    return docs.join(places, ROW).drop(ROW)
 
 
 STAGES = [

@@ -116,6 +116,25 @@ def test_pipeline_stages_remove_what_they_should(spark, tmp_path):
     assert {r.text for r in left if r.doc_id == 3} == {texts[3]}
 
 
+def test_pipeline_stages_tell_rows_with_equal_or_no_ids_apart(spark, make_docs, tmp_path):
+    # Made-up texts: a benchmark item, and documents that share ids or lack them.
+    item = " ".join(f"item{i}" for i in range(20))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    say = lambda name: " ".join(f"{name}{i}" for i in range(30))
+    rows = [(None, say("a")), (None, say("a")), (5, say("a")), (None, say("b")), (None, say("b")), (5, say("c")), (3, say("c"))]
+    rows += [(5, say("d")), (5, f"x {item} y"), (None, f"z {item}")]
+    clean = [("3", say("c")), ("5", say("a")), ("5", say("d")), ("None", say("b"))]
+    stages, folder = dict(corpus_pipeline.STAGES), str(tmp_path)
+    texts = lambda docs: sorted((str(r.doc_id), r.text) for r in docs.collect())
+    left = stages["benchmark decontamination"](spark, make_docs(rows), folder)
+    assert len(texts(left)) == 8
+    assert texts(stages["exact deduplication"](spark, left, folder)) == clean
+    assert texts(stages["near deduplication"](spark, left, folder)) == clean
+    mixed = stages["source mixing"](spark, left, folder).where("mix_epoch = 0")
+    assert texts(mixed) == texts(left)
+    assert mixed.select("mix_block", "mix_position").distinct().count() == 8
+
+
 def test_pipeline_stages_on_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     for name, stage in corpus_pipeline.STAGES:
