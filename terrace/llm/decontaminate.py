@@ -15,6 +15,9 @@ Both sums are taken for many passages at once, in vector operations.
 
 A retrieved item is then compared with the passage word by word: its question
 and its answer must both be there, in runs of at least three common words.
+
+In scripts written without spaces, such as Chinese, Japanese and Thai, every
+character counts as a word.
 """
 
 from __future__ import annotations
@@ -50,17 +53,29 @@ BLOCKS = 32
 # Passages whose block sums are taken at once.
 _SLAB = 64
 _WORD = re.compile(r"[^\W_]+")
+# Thai, Lao, Burmese, Khmer, kana and Han characters.
+_UNSPACED = (
+    "\u0e01-\u0e4e\u0e81-\u0ece\u1000-\u103f\u1780-\u17d3\u3005-\u3007\u3041-\u309f\u30a1-\u30fa\u30fc-\u30ff"
+    "\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+)
+_ANY_UNSPACED = re.compile(f"[{_UNSPACED}]")
+_WORD_OR_CHARACTER = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
 
 SCHEMA = "doc_id long, item_id long, first_word long, score double, question_overlap double, answer_overlap double"
 
 
+def _words(text: str) -> list[str]:
+    pattern = _WORD_OR_CHARACTER if not text.isascii() and _ANY_UNSPACED.search(text) else _WORD
+    return pattern.findall(text.lower())
+
+
 class ItemIndex:
     """Inverted index of item parts with BM25 weights and their block maxima."""
 
     def __init__(self, items: list[tuple[int, str]]):
         self.parts: list[tuple[int, list[str]]] = []
         for item, text in items:
-            words = _WORD.findall((text or "").lower())
+            words = _words(text or "")
             pieces = -(-len(words) // PART_WORDS)
             self.parts += [(item, words[len(words) * i // pieces : len(words) * (i + 1) // pieces]) for i in range(pieces)]
         self.term: dict[str, int] = {}
@@ -119,7 +134,7 @@ def leaks_in(text: str | None, index: ItemIndex, min_score: float = MIN_SCORE) -
     base = 0
     slack = min_score - 1e-5
     for offset, piece in text_blocks(text):
-        words += _WORD.findall(piece.lower())
+        words += _words(piece)
         ended = offset + len(piece) == len(text)
         # The last passage of a block waits for the next one, unless the text ends here.
         passages = -(-(len(words) if ended else max(0, len(words) - 2 * PART_WORDS)) // PART_WORDS)

@@ -39,6 +39,7 @@ PHRASES = [
 NOTICES = [
     ("cc", "licensed under cc by"),
     ("cc", "creative commons attribution"),
+    ("reserved", "all rights reserved"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
             "documentation files the software to deal in the software without restriction"),
     ("apache", "you may not use this file except in compliance with the license you may obtain a copy of the license at"),

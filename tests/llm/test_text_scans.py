@@ -56,6 +56,12 @@ def test_long_notices_may_lack_a_few_words(make_docs):
     assert got == {0: ["bsd"], 1: ["bsd"], 2: []}
 
 
+def test_reserved_rights_are_a_notice_but_name_no_license(make_docs):
+    texts = ["(c) Someone. All rights reserved.", "all rights are reserved", "MIT License. All Rights Reserved"]
+    got = {r.doc_id: sorted((s.label, s.base) for s in r.spans) for r in licenses.scan_licenses(make_docs(texts)).collect()}
+    assert got == {0: [("reserved", False)], 1: [], 2: [("mit", True), ("reserved", False)]}
+
+
 def _entities(text):
     found = [("email", *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
     for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text):
@@ -128,6 +134,15 @@ def test_leaked_items_are_found_and_others_left_alone(spark, make_docs):
     assert decontaminate.benchmark_leaks(make_docs(docs), table.where("false")).count() == 0
 
 
+def test_items_in_scripts_without_spaces_are_found(spark, make_docs):
+    items = ["水在标准大气压下的沸点是多少度？一百度。", "日本で一番高い山は富士山です", "เมืองหลวงของประเทศไทยคือกรุงเทพ"]
+    around = ["今天我们去公园散步，", "昨日は友達と映画を見ました。", "วันนี้อากาศดีมาก"]
+    docs = [a + i + a for a, i in zip(around, items)] + around + ["plain words, " + items[0]]
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = decontaminate.benchmark_leaks(make_docs(docs), table).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(0, 0), (1, 1), (2, 2), (6, 0)]
+
+
 def test_items_spread_over_several_indexes_give_the_same_leaks(spark, make_docs, monkeypatch):
     items = [" ".join(f"i{i}w{j}" for j in range(20)) for i in range(12)]
     table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
