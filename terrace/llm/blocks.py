@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 BLOCK_CHARS = 1 << 20
 _BLANK = re.compile(r"(?<=\S)\s")
+_BLANK_BYTE = re.compile(rb"[\x20\x09-\x0D]")
 
 
 def text_blocks(text: str | None, size: int = BLOCK_CHARS) -> Iterator[tuple[int, str]]:
@@ -17,3 +18,13 @@ def text_blocks(text: str | None, size: int = BLOCK_CHARS) -> Iterator[tuple[int
         end = cut.start() if cut else len(text)
         yield start, text[start:end]
         start = end
+
+
+def byte_blocks(text: bytes) -> Iterator[bytes]:
+    """Consecutive pieces of a UTF-8 text, each cut at the first ASCII blank after ``BLOCK_CHARS`` bytes."""
+    start = 0
+    while start < len(text):
+        cut = _BLANK_BYTE.search(text, start + BLOCK_CHARS)
+        end = cut.start() if cut else len(text)
+        yield text[start:end]
+        start = end

@@ -16,7 +16,6 @@ every executor. Copies of a text are searched once.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -26,6 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrace.llm.blocks import byte_blocks
 from terrace.llm.sizes import broadcast_if_small
 from terrace.plans.workspace import staged
 from terrace.sources.tables import read_table
@@ -35,23 +35,16 @@ START_WORDS = 25
 
 # Rows without an id count as later than all others.
 _LAST = (1 << 63) - 1
-# Text is split into words so many bytes at a time, and windows are hashed for so many words at a time.
-TEXT_BLOCK = 1 << 20
+# Windows are hashed for so many words at a time.
 WORD_BLOCK = 1 << 20
-_BLANK = re.compile(rb"[\x20\x09-\x0D]")
 _MULTIPLIERS = np.array([[0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], [0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD]], np.uint64)
 _TEXT = ["k", "l", "at"]
 _RUNS = "k long, l long, at long, start int, size int, hash long, proof long"
 
 
-def _pieces(text: bytes) -> Iterator[list[bytes]]:
-    """A text's words in order, a block at a time."""
-    start = 0
-    while start < len(text):
-        cut = _BLANK.search(text, start + TEXT_BLOCK)
-        end = cut.start() if cut else len(text)
-        yield text[start:end].split()
-        start = end
+def _word_hashes(text: bytes) -> np.ndarray:
+    words = text.split()
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
 def _rolling(values: np.ndarray, n: int, join: Callable) -> np.ndarray:
@@ -108,7 +101,7 @@ def _search(words: int, length: int) -> Callable:
             ranges = batch.column("ranges") if "ranges" in batch.schema.names else None
             held, of, rows = [], [], 0
             for i, text in enumerate(batch.column("text")):
-                blocks = [np.fromiter(map(xxhash.xxh64_intdigest, p), np.uint64, len(p)) for p in _pieces(text.as_py())]
+                blocks = [_word_hashes(piece) for piece in byte_blocks(text.as_py())]
                 if sum(map(len, blocks)) < words:
                     continue
                 open_ = None if ranges is None else ranges[i].values.to_numpy()
@@ -219,7 +212,7 @@ def without_repeats(
     def rest(texts: pd.Series, copy: pd.Series, ranges: pd.Series) -> pd.DataFrame:
         out = []
         for value, whole, gone in zip(texts, copy, ranges):
-            held = [w for piece in _pieces(value) for w in piece]
+            held = value.split()
             if whole:
                 out.append((len(held), len(held), b""))
                 continue

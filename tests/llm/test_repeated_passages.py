@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from terrace.llm import repeated_passages
+from terrace.llm import blocks, repeated_passages
 
 
 def _left(rows, words):
@@ -45,7 +45,7 @@ def _rows():
 
 @pytest.mark.parametrize(("words", "start_words"), [(10, 5), (10, 2), (10, 10), (25, 4), (1, 1)])
 def test_matches_the_rule_on_every_window(make_docs, monkeypatch, words, start_words):
-    monkeypatch.setattr(repeated_passages, "TEXT_BLOCK", 100)
+    monkeypatch.setattr(blocks, "BLOCK_CHARS", 100)
     monkeypatch.setattr(repeated_passages, "WORD_BLOCK", 7)
     rows = _rows()
     got = repeated_passages.without_repeats(make_docs(rows), words=words, start_words=start_words).collect()
