@@ -180,8 +180,8 @@ def repeated_windows(
         known = runs.groupBy("hash", "proof").agg(
             F.min("at").alias("first"), F.min("k").alias("low"), F.max("k").alias("high")
         )
-        known = known.where("low < high").select("hash", "proof", "first")
-        repeated = runs.join(broadcast_if_small(known), ["hash", "proof"])
+        known = known.where("low < high").select("hash", "proof", "first").checkpoint()
+        repeated = runs.join(known, ["hash", "proof"])
         if length == lengths[0]:  # of copies, the first one goes on
             repeated = repeated.groupBy("k", "l", "start", "size", "first").agg(F.min("at").alias("at"))
         if length == words:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from terrace.llm.blocks import byte_blocks
 from terrace.llm.sizes import broadcast_if_small
+from terrace.plans.workspace import staged
 from terrace.sources.tables import read_table
 
 MIN_DOCS = 3
@@ -108,7 +109,8 @@ def source_divergence(docs: DataFrame, lang: str = "lang", source: str = "source
     known = {"lang": F.col(lang), "source": F.col(source), "text": F.col(text)}
     texts, groups = collapsed_texts(docs.select(*[F.coalesce(c, F.lit("")).alias(name) for name, c in known.items()]))
     counted = texts.select("lang", F.col("text").cast("binary").alias("text"), "held").mapInPandas(_count_terms, _COUNTS)
-    counts = counted.groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n")).checkpoint()
+    counts = counted.groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
+    counts = staged(counts, "term-counts")
 
     frequent = counts.groupBy("lang", "term").agg(F.sum("docs").alias("in_docs"), F.sum("n").alias("lang_n"))
     frequent = frequent.where(F.col("in_docs") >= MIN_DOCS).drop("in_docs").checkpoint()
