@@ -13,7 +13,8 @@ empty.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrace.llm.decontaminate import benchmark_leaks
@@ -32,8 +33,19 @@ ROW = "corpus_row"
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique number for each row, written down so that every later read finds the same one."""
-    return staged(docs.withColumn(ROW, F.monotonically_increasing_id()), "corpus-rows")
+    """``docs`` with a unique number for each row, the same on every read.
+
+    A row read from Parquet is known by its file and its place in it, so the
+    texts need not be written down to number them. Other tables are.
+    """
+    try:
+        placed = docs.withColumns({"_file": F.col("_metadata.file_path"), ROW: F.col("_metadata.row_index")})
+    except AnalysisException:
+        return staged(docs.withColumn(ROW, F.monotonically_increasing_id()), "corpus-rows")
+    # One row per file.
+    files = placed.select("_file").distinct()
+    files = files.withColumn("_first", F.row_number().over(Window.orderBy("_file")).cast("long") * F.lit(1 << 36)).checkpoint()
+    return placed.join(F.broadcast(files), "_file").withColumn(ROW, F.col("_first") + F.col(ROW)).drop("_file", "_first")
 
 
 def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
@@ -79,7 +91,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents at their places in the mix: a row for each, with ``mix_epoch, mix_block, mix_position``."""
-    docs = _numbered(docs.drop(*PLACE_COLUMNS))
+    docs = _numbered(docs).drop(*PLACE_COLUMNS)
     places = mix_sources(docs, ROW).select(
         F.col("doc_id").alias(ROW), *[F.col(c.removeprefix("mix_")).alias(c) for c in PLACE_COLUMNS]
     )
