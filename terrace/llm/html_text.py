@@ -17,12 +17,15 @@ What can never be the article is taken out of the tree first: scripts,
 navigation, headers, footers and sidebars. So are forms and elements named as
 adverts, menus, notices or comments, but not one that wraps the article: many
 pages stand in a form as a whole, or name a wrapper after the sidebar beside it.
+An element so named is a wrapper if it holds the page's ``<article>`` or
+``<main>``, or if no text but headings and links stands outside it.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html import unescape
 from itertools import groupby
 
@@ -43,48 +46,74 @@ _INLINE = {
 }
 _NOT_ARTICLE = {"head", "nav", "footer", "aside", "button", "select", "dialog", "menu"}
 _NOT_ARTICLE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "alert", "dialog", "menu"}
-# Words in an element's class or id that mark it as no part of the article.
-_NOT_ARTICLE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|"
-    r"navigation|newsletter|notices?|pagination|popup|promo\w*|related|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|"
-    r"widget)(?:$|[\s_-])"
+# Words in an element's class or id that mark it as no part of the article, wherever they stand in a name.
+_CLEAR_NAMES = re.compile(
+    r"advert\w*|breadcrumbs?|comments?|cookies?|disqus|footer|masthead|modal|navbar|navigation|newsletter|pagination|popup|"
+    r"sidebar|sponsor\w*|widget"
 )
+# Words that do so alone or beside words for layout: a "share-box", but not a "market-share".
+_VAGUE_NAMES = {
+    "ad", "ads", "banner", "menu", "nav", "notice", "notices", "promo", "promotion", "related", "respond", "share", "sharing", "social",
+    "subscribe",
+}
+_LAYOUT_WORDS = {
+    "area", "articles", "bar", "block", "bottom", "box", "button", "buttons", "container", "content", "form", "head", "header",
+    "icons", "inner", "item", "items", "left", "links", "list", "main", "media", "news", "outer", "page", "panel", "post", "posts",
+    "right", "section", "side", "site", "slot", "stories", "text", "top", "unit", "wrap", "wrapper",
+}
+_READERS_NAMES = re.compile(r"comment|disqus|respond")
 # Names that only say what an element has or lacks.
-_HAS_OR_LACKS = re.compile(r"(?:^|(?<=[\s_-]))(?:has|with|without|no)[_-]\S*")
-# An element so named, or a form, wraps the article if it holds more than this share of the page's text
-# outside links. What readers write, or must agree to, can be longer than the article, so there it takes more.
-_WRAPPER_SHARE, _LONG_WRAPPER_SHARE = 0.5, 0.9
-_LONG_NAMES = re.compile(r"comment|cookie|disqus|notice|respond")
+_HAS_OR_LACKS = re.compile(r"(?:has|with|without|no)[_-]\S*")
+# Whether an element can be part of the article: never, only as a wrapper of it, or like any other.
+_NEVER, _READERS, _NAMED, _FORM, _ORDINARY = range(5)
+# A form wraps the article if it holds more than this share of the page's text outside links.
+_FORM_SHARE = 0.5
 # Elements that a start tag ends, when they are still open.
 _CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _SCOPES = {"ul", "ol", "dl", "table", "article", "section", "div", "main", "body", "blockquote", "aside", "nav"}
 
 _TAG_START = re.compile(r"</?[a-zA-Z]")
 _TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>")
-_ATTRIBUTE = re.compile(r"\b(class|id|role|hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
+_ATTRIBUTE = re.compile(r"([^\s\"'<>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "parts", "skip", "chars", "tags", "link_chars", "link_tags", "density", "most", "plain", "marks")
+    __slots__ = (
+        "tag", "parent", "parts", "kind", "skip", "chars", "tags", "link_chars", "link_tags", "density", "plain", "marks",
+        "readable", "wrapper",
+    )
 
-    def __init__(self, tag: str, parent: _Element | None, most: float = -1):
-        self.tag, self.parent, self.most, self.skip = tag, parent, most, False
+    def __init__(self, tag: str, parent: _Element | None, kind: int = _ORDINARY):
+        self.tag, self.parent, self.kind, self.skip = tag, parent, kind, False
         self.parts: list[_Element | str] = []
-        self.plain = self.marks = self.chars = self.tags = self.link_chars = self.link_tags = 0
+        self.plain = self.marks = self.readable = self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
+        self.wrapper: _Element | None = None
 
 
-def _most_without_article(tag: str, attributes: str, parent: _Element) -> float:
-    """The largest share of a page's text that an element can hold and be no part of the article; -1 for an ordinary element."""
+def _marks_no_article(name: str) -> bool:
+    """Whether one class or id names a part of the page beside the article."""
+    if _HAS_OR_LACKS.match(name):
+        return False
+    words = [w for w in re.split("[_-]+", name) if w and not w.isdigit()]
+    if any(map(_CLEAR_NAMES.fullmatch, words)):
+        return not any(_HAS_OR_LACKS.match(name, at.end()) for at in re.finditer("[_-]+", name))
+    return any(w in _VAGUE_NAMES for w in words) and all(w in _VAGUE_NAMES or w in _LAYOUT_WORDS for w in words)
+
+
+def _kind(tag: str, attributes: str, parent: _Element) -> int:
+    """What an element's tag and attributes say about its place in the article."""
     if tag in _NOT_ARTICLE or (tag == "header" and not _within_article(parent)):
-        return 1
-    named = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _ATTRIBUTE.finditer(attributes)} if attributes else {}
+        return _NEVER
+    named: dict[str, str] = {}
+    for m in _ATTRIBUTE.finditer(attributes) if attributes else ():
+        named.setdefault(m[1].lower(), (m[2] or m[3] or m[4] or "").lower())
     if tag != "main" and tag != "article" and ("hidden" in named or named.get("role") in _NOT_ARTICLE_ROLES):
-        return 1
-    names = [m[0] for k in ("class", "id") for m in _NOT_ARTICLE_NAMES.finditer(_HAS_OR_LACKS.sub("", named.get(k, "")))]
+        return _NEVER
+    names = [n for key in ("class", "id") for n in named.get(key, "").split() if _marks_no_article(n)]
     if tag == "main" or not names:
-        return _WRAPPER_SHARE if tag == "form" else -1
-    return _LONG_WRAPPER_SHARE if any(map(_LONG_NAMES.search, names)) else _WRAPPER_SHARE
+        return _FORM if tag == "form" else _ORDINARY
+    return _READERS if any(map(_READERS_NAMES.search, names)) else _NAMED
 
 
 def _within_article(node: _Element | None) -> bool:
@@ -97,6 +126,16 @@ def _parse(html: str) -> list[_Element]:
     """The elements of a page in page order, the root first; elements left open end with their parent."""
     root = _Element("body", None)
     nodes, node, at, last_end = [root], root, 0, html.rfind(">")
+    open_: Counter = Counter()
+
+    def leave(element: _Element) -> _Element:
+        """End an element with all that is open below it."""
+        below = node
+        while below is not element.parent:
+            open_[below.tag] -= 1
+            below = below.parent
+        return below
+
     while at < len(html):
         tag_at = html.find("<", at)
         if tag_at < 0:
@@ -125,47 +164,72 @@ def _parse(html: str) -> list[_Element]:
             continue
         at, tag = m.end(), m[2].lower()
         if m[1]:
-            opened = node
+            opened = node if open_[tag] else None
             while opened is not None and opened.tag != tag:
                 opened = None if tag in _INLINE and opened.tag not in _INLINE else opened.parent
-            if opened is not None and opened.parent is not None:
-                node = opened.parent
+            if opened is not None:
+                node = leave(opened)
             continue
         if tag in _RAW:
+            if tag == "svg" and m[3].endswith("/"):
+                continue
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
             at = len(html) if end is None and tag in ("script", "style") else at if end is None else end.end()
             continue
         if tag in ("html", "body"):
             continue
         closes = _CLOSES.get(tag, set() if tag in _INLINE else {"p"})
-        opened = node if closes else None
+        opened = node if any(open_[c] for c in closes) else None
         while opened is not None and opened.tag not in closes:
             opened = None if opened.tag in _SCOPES else opened.parent
         if opened is not None:
-            node = opened.parent
-        new = _Element(tag, node, _most_without_article(tag, m[3], node))
+            node = leave(opened)
+        new = _Element(tag, node, _kind(tag, m[3], node))
         node.parts.append(new)
         nodes.append(new)
         if tag not in _VOID and not m[3].endswith("/"):
             node = new
+            open_[tag] += 1
     return nodes
 
 
 def _leave_out(nodes: list[_Element]) -> None:
     """Skip the elements that are no part of the article, with all below them, but none that wraps it."""
     for n in reversed(nodes):
-        if n.most == 1:
+        if n.kind == _NEVER:
             continue
         n.chars = sum(len("".join(p.split())) for p in n.parts if isinstance(p, str))
-        if n.parent is not None:
-            n.parent.plain += 0 if n.tag == "a" else n.plain + n.chars
-            # An article named as a comment or advert doesn't mark where the article is.
-            n.parent.marks += n.marks + (n.tag in ("article", "main") and n.most < 0)
+        if n.tag not in _HEADINGS and n.tag != "a":
+            n.readable += n.chars
+        up = n.parent
+        if up is None:
+            continue
+        up.plain += 0 if n.tag == "a" else n.plain + n.chars
+        ordinary = n.kind in (_ORDINARY, _FORM)
+        up.readable += n.readable if ordinary and n.tag not in _HEADINGS and n.tag != "a" else 0
+        # Readers' comments are often articles of their own, which don't mark where the page's article is.
+        if n.kind != _READERS:
+            up.marks += 1 if ordinary and n.tag in ("article", "main") else n.marks
+        up.wrapper = max(up.wrapper, n.wrapper if ordinary else n, key=_as_wrapper)
     body = nodes[0]
+    wrappers, top = set(), body
+    while top.wrapper is not None and not top.readable and not body.marks:
+        top = top.wrapper
+        wrappers.add(id(top))
     text = body.plain + body.chars
     for n in nodes[1:]:
-        wraps = n.plain + n.chars > n.most * text or n.marks == body.marks > 0
-        n.skip = n.parent.skip or n.most == 1 or n.most > 0 and n.tag != "article" and not wraps
+        wraps = (
+            n.kind == _ORDINARY
+            or id(n) in wrappers
+            or n.kind == _FORM and n.plain + n.chars > _FORM_SHARE * text
+            or n.kind != _READERS and n.marks == body.marks > 0
+        )
+        n.skip = n.parent.skip or n.kind == _NEVER or not wraps
+
+
+def _as_wrapper(element: _Element | None) -> tuple:
+    """Of the named elements of a page without other text, the longest wraps the article; readers' comments do so last."""
+    return (-1, 0) if element is None else (element.kind, element.plain + element.chars)
 
 
 def _measure(nodes: list[_Element]) -> None:
@@ -204,7 +268,7 @@ def _keep_article(nodes: list[_Element]) -> None:
         for inline, run in groupby(node.parts, lambda p: isinstance(p, str) or p.tag in _INLINE):
             run = list(run)
             if not inline:
-                parts += [p for p in run if p is below or _is_text(p, threshold)]
+                parts += _texts(run, below, threshold)
             elif any(p is below for p in run) or _is_plain(run):
                 parts += run
             else:
@@ -212,10 +276,19 @@ def _keep_article(nodes: list[_Element]) -> None:
         node.parts = parts
 
 
+def _texts(run: list[_Element], below: _Element, threshold: float) -> list[_Element]:
+    """The elements of a run that hold text of the article; lists, tables and captions do if they stand next to such text."""
+    run = [p for p in run if p is below or not p.skip and p.chars]
+    kept = [p is below or _is_text(p, threshold) for p in run]
+    for order in (range(1, len(run)), range(len(run) - 2, -1, -1)):
+        for i in order:
+            beside = kept[i - 1 if order.step > 0 else i + 1]
+            kept[i] |= beside and run[i].tag in _LISTS and 2 * run[i].link_chars < run[i].chars
+    return [p for p, keep in zip(run, kept) if keep]
+
+
 def _is_text(element: _Element, threshold: float) -> bool:
-    if element.skip or not element.chars:
-        return False
-    article = element.tag == "article" and element.most < 0 and 2 * element.link_chars < element.chars
+    article = element.tag == "article" and element.kind == _ORDINARY and 2 * element.link_chars < element.chars
     return element.density >= threshold or element.tag in _TEXT_TAGS or article
 
 
@@ -226,7 +299,9 @@ def _is_plain(run: list[_Element | str]) -> bool:
     return chars > 2 * links
 
 
-_TEXT_TAGS = {"h1", "h2", "h3", "h4", "h5", "h6", "p", "blockquote", "pre"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_TEXT_TAGS = _HEADINGS | {"p", "blockquote", "pre"}
+_LISTS = {"ul", "ol", "dl", "table", "figure", "figcaption", "details"}
 
 
 def _blocks(node: _Element, blocks: list[list[str]]) -> None:

@@ -214,6 +214,40 @@ def test_text_beside_the_densest_element_is_kept(html, text):
     assert html_text.main_text(html).split("\n\n") == text.split("|")
 
 
+# Made-up comments, and a sidebar that is longer than the article.
+COMMENT = "<p>I read this twice, and I liked every word of it a lot.</p>"
+
+
+@pytest.mark.parametrize(
+    "start,end",
+    [
+        ('<div style="overflow:hidden">', "</div>"), ('<div aria-hidden="false">', "</div>"), ('<div data-id="no hidden">', "</div>"),
+        ("<article>", f'</article><div class="comments">{COMMENT * 30}</div>'),
+        ("", f'<div class="comment-list">{COMMENT * 30}</div>'), ("", f'<div class="sidebar-right">{COMMENT * 30}</div>'),
+        ("", f'<section id="comments">{f"<article>{COMMENT}</article>" * 30}</section>'), ("", '<div class="share-box">Tell all</div>'),
+        ("<svg/>", ""), ('<svg class="x" />', "<svg><text>no</text></svg>"), ("</b>" * 100_000, "</div>" * 100_000),
+        ("<p hidden>Not shown.</p>", '<div class="ads top">Buy now</div>'), ('<div class="widget">', "</div>"),
+    ],
+)
+def test_the_article_is_found_whatever_stands_around_it(start, end):
+    assert html_text.main_text(f"<body>{start}{STORY}{end}</body>") == html_text.main_text(STORY)
+
+
+@pytest.mark.parametrize(
+    "part", ['<p title="a hidden gem">One more thing.</p>', '<section class="market-share">One more thing.</section>', '<div class="ad-hoc"><p>One more thing.</div>']
+)
+def test_ordinary_attributes_mark_nothing(part):
+    assert html_text.main_text(f"<article>{STORY}{part}</article>") == html_text.main_text(STORY) + "\n\nOne more thing."
+
+
+def test_lists_and_tables_beside_the_densest_text_are_kept():
+    part = "<p>A paragraph that is long enough to be dense.</p>"
+    lists = "<ul><li>one<li>two</ul><table><tr><td>three</table>"
+    page = f'<ul><li><a href="/">Home</a></ul><div>{part * 3}</div>{lists}<div>{part * 3}</div><div><a>x</a></div><ul><li><a>About us</a></ul>'
+    text = html_text.main_text(page).split("\n\n")
+    assert text[3:6] == ["one", "two", "three"] and len(text) == 9
+
+
 def test_extracted_pages_keep_other_columns(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "old"), (2, None, None, None)], "page_id long, url string, html string, text string")
     got = html_text.extract_text(pages).orderBy("page_id")
