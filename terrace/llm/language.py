@@ -125,16 +125,22 @@ def fit_languages(labelled: DataFrame, doc_id: str, text: str, lang: str, train_
     """Fit on at most ``train_texts`` texts per language, chosen by a hash of their id; None without labelled texts.
 
     The choice reads ids and labels only; texts are then read for the chosen
-    ids. Up to four windows of a text are used, spread over its length.
+    ids. Of rows that share an id and a language, one is used. Up to four
+    windows of a text are used, spread over its length.
     """
-    draw = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     named = labelled.select(F.col(doc_id).alias("doc_id"), F.col(lang).alias("lang"), F.col(text).alias("text"))
-    chosen = named.where("doc_id IS NOT NULL AND lang IS NOT NULL").select("doc_id", "lang")
-    chosen = chosen.withColumn("n", F.row_number().over(draw)).where(F.col("n") <= train_texts).select("doc_id").distinct()
+    known = named.where("doc_id IS NOT NULL AND lang IS NOT NULL").select("doc_id", "lang")
+    # Only ids whose hash is low enough, for the size of their language, can be among the first.
+    sizes = known.groupBy("lang").agg((4.0 * train_texts / F.approx_count_distinct("doc_id")).alias("share"))
+    draw = F.xxhash64("doc_id")
+    low = known.join(broadcast_if_small(sizes), "lang").where(draw.cast("double") <= -(2.0**63) + F.col("share") * 2.0**64)
+    order = Window.partitionBy("lang").orderBy(draw, "doc_id")
+    chosen = low.select("doc_id", "lang").distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= train_texts).drop("n")
     n = F.length("text")
     spread = [F.substring("text", (F.greatest(n - WINDOW, F.lit(0)) * i / 3 + 1).cast("int"), F.lit(WINDOW)) for i in range(4)]
     pieces = F.array_distinct(F.array(*spread))
-    rows = named.where("text IS NOT NULL AND lang IS NOT NULL").join(broadcast_if_small(chosen), "doc_id", "left_semi")
+    rows = named.where("text IS NOT NULL").join(broadcast_if_small(chosen), ["doc_id", "lang"], "left_semi")
+    rows = rows.groupBy("doc_id", "lang").agg(F.min("text").alias("text"))
     rows = rows.select("lang", F.explode(pieces).alias("piece")).where("piece != ''").orderBy("lang", "piece").collect()
     if not rows:
         return None

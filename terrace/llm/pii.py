@@ -10,7 +10,8 @@ term reveals is estimated from the corpus. For a term ``t`` near an entity ``e``
 which is 1 when the term gives the entity away for certain and 0 when it tells
 nothing. Terms above a threshold are taken out wherever they stand, also far
 from the entity and in texts without it, as they would still tell what was
-removed: they go when the disclosure is complete, else their class replaces them.
+removed: they go when the disclosure is complete, else their class replaces
+them: a name, a number, a code of letters and digits, or another word.
 
 A term must have been seen near the entity in several different texts, so
 copies of one text are not evidence.
@@ -21,7 +22,7 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -88,17 +89,26 @@ def find_entities(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
+def _outside(spans: list[tuple[int, int]]) -> Callable[[int, int], bool]:
+    """A test whether a place lies outside all of ``spans``."""
+    spans = sorted(spans)
+    starts, ends = [s for s, _ in spans], [0]
+    for _, end in spans:
+        ends.append(max(ends[-1], end))
+    return lambda start, end: ends[bisect_right(starts, end - 1)] <= start
+
+
 def _described(text: str | None) -> list[tuple]:
     """The entities of a text with their value, the text's digest and the words around them."""
     found, rows = find_entities(text or ""), []
     digest = hashlib.md5(text.encode()).hexdigest() if found else ""
-    taken = sorted((s, e) for _, s, e in found)
+    outside = _outside([(s, e) for _, s, e in found])
     for kind, start, end in found:
         left = max(0, start - _NEAR_CHARS)
         before = [(m[0].lower(), left + m.start(), left + m.end()) for m in _WORD.finditer(text[left:start])]
         after = [(m[0].lower(), end + m.start(), end + m.end()) for m in _WORD.finditer(text[end : end + _NEAR_CHARS])]
         near = before[-CONTEXT_WORDS:] + after[:CONTEXT_WORDS]
-        near = [w for w in near if not any(s < w[2] and w[1] < e for s, e in taken if abs(s - start) < 2 * _NEAR_CHARS)]
+        near = [w for w in near if outside(*w[1:])]
         value = text[start:end].lower() if kind in ("email", "ip") else re.sub(r"[^0-9]", "", text[start:end])
         rows.append((kind, start, end, value, digest, near))
     return rows
@@ -119,14 +129,11 @@ def _term_places(texts: pd.Series, terms: pd.Series) -> pd.Series:
     """Every place of a text's telling terms outside its entities, with their disclosure."""
 
     def places(text: str, known: dict[str, float]) -> list[dict]:
-        entities = sorted((s, e) for _, s, e in find_entities(text))
-        starts, ends = [s for s, _ in entities], [0]
-        for _, end in entities:
-            ends.append(max(ends[-1], end))
+        outside = _outside([(s, e) for _, s, e in find_entities(text)])
         return [
             {"start": m.start(), "end": m.end(), "kind": "term", "disclosure": known[m[0].lower()]}
             for m in _WORD.finditer(text)
-            if m[0].lower() in known and ends[bisect_right(starts, m.end() - 1)] <= m.start()
+            if m[0].lower() in known and outside(*m.span())
         ]
 
     return pd.Series([places(x, {t["term"]: t["disclosure"] for t in known}) for x, known in zip(texts, terms)], dtype=object)
@@ -201,13 +208,23 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     return found.join(terms, "print", "left").select("doc_id", F.concat(entities, revealed).alias("spans"))
 
 
+def _class_of(term: str) -> str:
+    """What a telling term is, by its form."""
+    if term.isdigit():
+        return "number"
+    if any(map(str.isdigit, term)):
+        return "code"
+    return "name" if term[:1].isupper() else "word"
+
+
 def _sanitized(texts: pd.Series, spans: pd.Series) -> pd.Series:
     def clean(text: str | None, found: list[dict] | None) -> str | None:
         out, at = [], 0
         for s in sorted(found if found is not None else [], key=lambda s: (s["start"], -s["end"])):
             if s["start"] >= at:
+                kind = _class_of(text[s["start"] : s["end"]]) if s["kind"] == "term" else s["kind"]
                 gone = s["kind"] == "term" and s["disclosure"] >= 1
-                out += [text[at : s["start"]], "" if gone else f"[{s['kind'].upper()}]"]
+                out += [text[at : s["start"]], "" if gone else f"[{kind.upper()}]"]
             at = max(at, s["end"])
         return None if text is None else "".join(out) + text[at:]
 

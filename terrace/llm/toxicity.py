@@ -159,13 +159,15 @@ def score_toxicity(
     """``doc_id`` and a probability for each of ``categories``, one row per row of ``docs``.
 
     ``labelled`` has ``doc_id`` and a 0/1 column per category, in the order of
-    the chain; rows with a null are not learned from. A null text counts as
+    the chain; rows with a null are not learned from. Of rows that share an id,
+    one text and one set of labels is learned from. A null text counts as
     empty. Without any labelled text every probability is 0.
     """
     chosen = labelled.dropna(subset=[doc_id, *categories]).select(F.col(doc_id).alias("labelled_id"), *categories)
     chosen = chosen.orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(train_texts)
     texts = docs.select(F.col(doc_id).alias("labelled_id"), F.coalesce(F.col(text), F.lit("")).alias("body"))
-    chain = fit_toxicity(texts.join(F.broadcast(chosen), "labelled_id"), categories)
+    known = texts.join(F.broadcast(chosen), "labelled_id").groupBy("labelled_id")
+    chain = fit_toxicity(known.agg(F.min("body").alias("body"), *[F.min(c).alias(c) for c in categories]), categories)
     if chain is None:
         return docs.select(F.col(doc_id).alias("doc_id"), *[F.lit(0.0).alias(c) for c in categories])
     shared = docs.sparkSession.sparkContext.broadcast(chain)

@@ -140,3 +140,15 @@ def test_pipeline_stages_on_an_empty_table(spark):
     for name, stage in corpus_pipeline.STAGES:
         left = stage(spark, docs, data_dir("sf0.001"))
         assert left.count() == 0 and left.columns[:5] == docs.columns, name
+
+
+def test_an_id_shared_by_most_rows_is_learned_from_once(spark, make_docs, monkeypatch):
+    rows = [(5, f"the same id {i}") for i in range(500)] + [(i, f"a text {i}") for i in range(6, 40)]
+    seen = []
+    monkeypatch.setattr(language.ByteNetwork, "fit", lambda self, windows, labels: seen.append(len(windows)) or self)
+    monkeypatch.setattr(toxicity, "ToxicityChain", lambda features, tells, row, word, labels: seen.append(len(labels)))
+    language.fit_languages(make_docs(rows), "doc_id", "text", "lang", train_texts=10)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(5, 40)], "doc_id long, toxic int")
+    toxicity.score_toxicity(make_docs(rows), labels, ["toxic"], train_texts=20)
+    assert 5 <= seen[0] <= 10 and seen[1] == 20
+    assert language.identify_languages(make_docs(["x"]).limit(0)).collect() == []

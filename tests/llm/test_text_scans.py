@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -116,7 +117,35 @@ def test_telling_terms_are_taken_out_wherever_they_stand(make_docs):
     found = pii.find_personal_data(docs)
     clean = {r[0]: r[1] for r in docs.join(found, "doc_id").select("doc_id", pii.sanitized("text", "spans")).collect()}
     assert len(clean) == 223 and not any("falcon" in (t or "").lower() for t in clean.values())
-    assert clean[0].count("[TERM]") >= 2 and clean[20] == clean[21] == "only [TERM] here"
+    assert clean[0].count("[WORD]") == clean[0].count("[NAME]") == 1 and clean[20] == clean[21] == "only [WORD] here"
+
+
+def test_disclosure_matches_counts_over_all_texts(make_docs):
+    # Made-up mentions of five addresses among words that go with some of them more than with others.
+    texts = []
+    for i in range(400):
+        who = i % 5
+        near = [f"t{who if RNG.random() < 0.97 else RNG.randrange(9)}", RNG.choice(["mail", "write"]), f"x{i}"]
+        texts.append(" ".join([*near, f"p{who}@x.example"]) if i % 3 else f"{near[0] if i % 40 == 0 else ''} other {i}")
+    docs = make_docs(texts)
+    words = [set(re.findall(r"\w+", t.lower())) for t in texts]
+    want = {}
+    for who in range(5):
+        held = [i for i, t in enumerate(texts) if f"p{who}@" in t]
+        for term in set().union(*(words[i] for i in held)) - {f"p{who}", "x", "example"}:
+            both, n_term = sum(term in words[i] for i in held), sum(term in w for w in words)
+            known = math.log2(both / n_term * 400 / len(held)) / math.log2(400 / len(held))
+            if both >= 3 and known >= 0.9:
+                want[f"p{who}@x.example", term] = pytest.approx(known)
+    mentions = docs.select(F.col("doc_id").alias("row"), F.inline(F.pandas_udf(pii._entities, pii._FOUND)("text")["entities"]))
+    got = pii.disclosing_terms(mentions, docs, "text").collect()
+    assert want and {(r.value, r.term): r.disclosure for r in got} == want
+
+
+def test_a_long_contact_list_is_read_quickly():
+    # Made-up addresses; each looks for its neighbours among all others.
+    rows = pii._described(" ".join(f"friend{i} a{i}@x.example" for i in range(20_000)))
+    assert len(rows) == 20_000 and [w[0] for w in rows[500][5]] == [f"friend{i}" for i in range(499, 503)]
 
 
 def test_leaked_items_are_found_and_others_left_alone(spark, make_docs):
