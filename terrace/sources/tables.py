@@ -12,6 +12,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def read_table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read ``<folder>/<name>.parquet``, a file or a folder of files, as a stream."""
+    schema = read_table(spark, folder, name).schema
+    # A stream's path must be a folder, unless it is a pattern.
+    return spark.readStream.schema(schema).parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
+
+
 def read_text_table(spark: SparkSession, folder: str, name: str, partitions: int | None = None) -> DataFrame:
     """Read a table whose rows carry text to tokenize or match.
 
