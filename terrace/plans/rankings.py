@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from terrace.operators import mentions as M
 from terrace.operators.ranking import attach_row, number_rows, rank_within
-from terrace.plans.workspace import run_folder, staged
+from terrace.plans.workspace import run_folder
 from terrace.sources.tables import read_table, read_text_table, read_vocabulary
 
 KEYS = ["team", "country"]
@@ -103,9 +103,13 @@ def rank_movement(spark: SparkSession, folder: str) -> DataFrame:
     """How each key moved between consecutive rankings: ``batch_id, team, country, rank, previous_rank, movement``.
 
     A key, once mentioned, is in every later ranking, so its previous row is
-    that of batch ``n-1``. The rankings are written once and joined with themselves.
+    that of batch ``n-1``. Each row is given to its own batch and to the next
+    one, where it meets the key's new row in a single grouping.
     """
-    ranked = staged(rankings_per_batch(spark, folder).select("batch_id", *KEYS, "rank"), "ranks")
-    before = ranked.select((F.col("batch_id") + 1).alias("batch_id"), *KEYS, F.col("rank").alias("previous_rank"))
-    out = ranked.join(before, ["batch_id", *KEYS], "left")
+    ranked = rankings_per_batch(spark, folder)
+    none = F.lit(None).cast("long")
+    own = F.struct("batch_id", F.col("rank").alias("rank"), none.alias("previous_rank"))
+    following = F.struct((F.col("batch_id") + 1).alias("batch_id"), none.alias("rank"), F.col("rank").alias("previous_rank"))
+    met = ranked.select(*KEYS, F.inline(F.array(own, following))).groupBy("batch_id", *KEYS)
+    out = met.agg(F.max("rank").alias("rank"), F.max("previous_rank").alias("previous_rank")).where("rank IS NOT NULL")
     return out.withColumn("movement", F.col("previous_rank") - F.col("rank"))
