@@ -32,6 +32,7 @@ SPACE = "▁"
 VOCABULARY_FILE = "piece_bpe_32k.model"
 _UNKNOWN_PENALTY = 10.0
 _REMEMBERED = 1 << 18
+_REMEMBERED_CHARS = 64
 
 
 def read_vocabulary(path: str) -> list[tuple[str, float]]:
@@ -67,36 +68,41 @@ class TokenCounter:
         # Word starts and line ends are borders unless some piece reaches over them.
         over = any(SPACE in p.lstrip(SPACE) or "\n" in p for p, _ in pieces)
         self.unit = re.compile(r"(?s).+" if over else rf"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n+")
-        self.count_unit = lru_cache(_REMEMBERED)(self._count_unit)
+        self.longest = max((len(p) for p, _ in pieces), default=1)
+        self.remembered = lru_cache(_REMEMBERED)(self._count_unit)
 
-    def _count_unit(self, unit: str) -> int:
-        best, count = [0.0] + [-math.inf] * len(unit), [0] * (len(unit) + 1)
-        fused = [False] * (len(unit) + 1)
-        at = 0
+    def count_unit(self, unit: str) -> int:
+        """Tokens of a unit; only short ones are remembered, as a unit may be a whole text."""
+        return self.remembered(unit) if len(unit) <= _REMEMBERED_CHARS else self._count_unit(unit)
 
-        def unknown(at: int) -> None:
-            """Reach the character after ``at`` as an unknown one, if no piece does better."""
-            if best[at] + self.unknown > best[at + 1]:
-                best[at + 1] = best[at] + self.unknown
-                own = len(unit[at].encode()) if self.by_bytes else int(not fused[at])
-                count[at + 1], fused[at + 1] = count[at] + own, True
+    def _count_unit(self, unit: str) -> int:
+        # A piece reaches back no further than its length, so the places are kept in a ring.
+        ring = min(self.longest, len(unit)) + 1
+        best, count, fused = [-math.inf] * ring, [0] * ring, [False] * ring
+        best[0], at = 0.0, 0
+
+        def next_place(at: int, known: bool) -> int:
+            """The next place; it is reached by an unknown character if none is ``known`` and no piece does better."""
+            here, there = at % ring, (at + 1) % ring
+            if not known and best[here] + self.unknown > best[there]:
+                best[there] = best[here] + self.unknown
+                own = len(unit[at].encode()) if self.by_bytes else int(not fused[here])
+                count[there], fused[there] = count[here] + own, True
+            best[(at + 2) % ring] = -math.inf
+            return at + 1
 
         single = -1
         for end, (length, score) in self.pieces.iter(unit) if len(self.pieces) else ():
             while at < end:
-                if single != at:
-                    unknown(at)
-                at += 1
-            start = end + 1 - length
+                at = next_place(at, single == at)
+            start, reached = (end + 1 - length) % ring, (end + 1) % ring
             if length == 1:
                 single = end
-            if best[start] + score > best[end + 1]:
-                best[end + 1], count[end + 1], fused[end + 1] = best[start] + score, count[start] + 1, False
+            if best[start] + score > best[reached]:
+                best[reached], count[reached], fused[reached] = best[start] + score, count[start] + 1, False
         while at < len(unit):
-            if single != at:
-                unknown(at)
-            at += 1
-        return count[-1]
+            at = next_place(at, single == at)
+        return count[at % ring]
 
     def count(self, text: str | None) -> int:
         """Tokens of a text; its spaces become word starts, and so does its beginning. An empty text has none."""

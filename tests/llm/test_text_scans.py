@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -288,7 +289,7 @@ def test_token_counts_match_the_tokenizer(make_docs):
     vocabulary = token_counts.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY_FILE))
     tokenizer = Tokenizer(models.Unigram([("<unk>", 0.0), *vocabulary], 0, True))
     texts = ["".join(RNG.choice("ab é中😀\n▁xx  the.") for _ in range(80)) for _ in range(200)]
-    texts += [None, "", " ", "\n", FILLER, "antidisestablishmentarianism"]
+    texts += [None, "", " ", "\n", FILLER, "antidisestablishmentarianism", FILLER.replace(" ", ""), "中文" * 5000]
     want = [len(tokenizer.encode("▁" + t.replace(" ", "▁")).ids) if t else 0 for t in texts]
     got = token_counts.count_tokens(make_docs(texts), vocabulary).orderBy("doc_id").collect()
     assert [r.n_tokens for r in got] == want
@@ -300,5 +301,14 @@ def test_token_ties_and_unknown_characters():
     tokenizer = Tokenizer(models.Unigram([("<unk>", 0.0), *pieces], 0, False))
     counter = token_counts.TokenCounter(pieces)
     for _ in range(300):
-        text = "".join(RNG.choice("abcabcxy ") for _ in range(12))
+        text = "".join(RNG.choice("abcabcxy ") for _ in range(RNG.choice([12, 200])))
         assert counter.count(text) == len(tokenizer.encode("▁" + text.replace(" ", "▁")).ids), text
+
+
+def test_a_long_text_without_spaces_takes_little_memory():
+    counter = token_counts.TokenCounter([("a", -1.0), ("ab", -1.5)])
+    text = "aab" * 100_000
+    tracemalloc.start()
+    assert counter.count(text) == 200_001 and counter.remembered.cache_info().currsize == 0
+    assert tracemalloc.get_traced_memory()[1] < 5_000_000
+    tracemalloc.stop()
