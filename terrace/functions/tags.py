@@ -11,7 +11,7 @@ once and compiled into one case-insensitive alternation (matched by the
 JVM regex engine, never through a SQL string literal, so ``\\w``-style escapes
 cannot be mangled) and one literal tag-to-team map. Both are constants inside
 the plan: no join, no shuffle, and the expressions stay in generated code.
-:func:`terrace.operators.mentions.enrich_posts_by_join` matches the same tags
+:func:`terrace.operators.mentions.mention_counts_by_join` matches the same tags
 by a join with the vocabulary table instead.
 """
 

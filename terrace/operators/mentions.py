@@ -199,46 +199,6 @@ def tag_case_variants(posts: DataFrame, vocab: Vocabulary, text: str = "text") -
     return counted.withColumn("exact_case", vocab.exact_form("written"))
 
 
-def first_tag_by_join(
-    posts: DataFrame, vocabulary: DataFrame, text: str = "text", tag_col: str = "tag", team_col: str = "team"
-) -> DataFrame:
-    """Leftmost vocabulary hashtag and team for vocabularies too large to inline.
-
-    Every hashtag of a post is a maximal run of word characters after '#', so a
-    vocabulary tag occurs exactly where such a run, lowercased, is in the
-    vocabulary. Candidates are exploded with their position and equi-joined to
-    the vocabulary (Spark picks broadcast or shuffle from its size). The match
-    depends on the text alone, so the leftmost hit is found per distinct text
-    (partially aggregated) and joined back on the text: no row ids, which a
-    shuffle would not keep stable. To count mentions only, use
-    :func:`mention_counts_by_join`, which joins nothing back. Adds ``matched_hashtag``
-    ('' when none, null for null text) and ``team``.
-    """
-    cands = posts.select(
-        F.col(text).alias("_text"),
-        F.posexplode(F.regexp_extract_all(F.col(text), F.lit(ANY_HASHTAG), 0)).alias("_pos", "_h"),
-    )
-    vocab = vocabulary.select(
-        F.concat(F.lit("#"), F.lower(tag_col)).alias("_key"), F.col(team_col).alias("_team")
-    )
-    hits = cands.join(vocab, F.lower("_h") == F.col("_key"))
-    first = hits.groupBy("_text").agg(F.min(F.struct("_pos", "_h", "_team")).alias("_m"))
-    joined = posts.join(first, posts[text] == first["_text"], "left")
-    return joined.select(
-        *[posts[c] for c in posts.columns],
-        F.when(posts[text].isNull(), F.lit(None)).otherwise(F.coalesce(F.col("_m._h"), F.lit(""))).alias(
-            "matched_hashtag"
-        ),
-        F.col("_m._team").alias("team"),
-    )
-
-
-def enrich_posts_by_join(posts: DataFrame, vocabulary: DataFrame, text: str = "text") -> DataFrame:
-    """:func:`enrich_posts` for vocabularies too large to inline, through a join."""
-    matched = first_tag_by_join(posts, vocabulary, text)
-    return default_country(matched.where(F.length("matched_hashtag") > 0))
-
-
 def mention_counts_by_join(posts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """:func:`mention_counts` of raw posts through a join with a ``tag, team`` table.
 

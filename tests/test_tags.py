@@ -91,17 +91,6 @@ def test_first_tag_equals_brute_force_on_posts(spark):
     assert not bad, bad[:5]
 
 
-def test_join_matcher_equals_inline_matcher(spark):
-    folder = data_dir("sf0.01")
-    vocab = read_vocabulary(spark, folder)
-    posts = read_table(spark, folder, "tweets").select("file_name", "id", "text")
-    inline = M.lookup_team(M.extract_tag(posts, vocab), vocab)
-    joined = M.first_tag_by_join(posts, read_table(spark, folder, "teams"))
-    a = inline.select("file_name", "id", "text", "matched_hashtag", "team")
-    b = joined.select("file_name", "id", "text", "matched_hashtag", "team")
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-
-
 def test_tag_regex_runs_once_per_post(spark):
     folder = data_dir("sf0.001")
     vocab = read_vocabulary(spark, folder)
@@ -125,14 +114,12 @@ def test_hashtag_frequencies(spark):
     assert got == {("#brenn", 2, 2, True), ("#vaskor", 1, 1, True), ("#vask_fc", 1, 1, False), ("#lunesse", 1, 1, False)}
 
 
-def test_join_enrichment_equals_inline_enrichment(spark):
-    folder = data_dir("odd")
-    vocab = read_vocabulary(spark, folder)
-    posts = read_table(spark, folder, "tweets").select("id", "text", "country")
-    inline = M.enrich_posts(posts, vocab).select("id", "text", "country", "matched_hashtag", "team")
-    joined = M.enrich_posts_by_join(posts, read_table(spark, folder, "teams")).select(
-        "id", "text", "country", "matched_hashtag", "team"
-    )
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_counts_by_join_equal_inline_counts(spark, scale):
+    folder = data_dir(scale)
+    posts = read_table(spark, folder, "tweets")
+    inline = M.mention_counts(M.enrich_posts(posts, read_vocabulary(spark, folder)))
+    joined = M.mention_counts_by_join(posts, read_table(spark, folder, "teams"))
     assert inline.exceptAll(joined).count() == 0 and joined.exceptAll(inline).count() == 0
 
 
