@@ -1,4 +1,4 @@
-"""What a corpus of text files is about: a search index, keywords per file, and phrases.
+"""What a corpus of text files is about: a search index, keywords per file, phrases and themes.
 
 All jobs read ``text_lines`` (``file_name, line_no, value``) and use the terms
 of :mod:`terrace.functions.text`, so a word counts the same in every report.
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from terrace.functions import text as T
 from terrace.operators import text as TX
 from terrace.operators.ranking import attach_row, rank_within, top_k
+from terrace.operators.topics import topic_shares
 from terrace.plans.workspace import run_folder, staged
 from terrace.sources.tables import read_text_table
 
@@ -96,3 +97,8 @@ def key_phrases(spark: SparkSession, folder: str, k: int = 50) -> DataFrame:
     scored = counted.where(F.col("count") > by_chance).select("first", "second", "count", F.round(score, 3).alias("score"))
     order = [F.col("score").desc(), F.col("first").asc(), F.col("second").asc()]
     return top_k(scored, k, order).select("rank", "first", "second", "count", "score")
+
+
+def text_topics(spark: SparkSession, folder: str, topics: int = 10) -> DataFrame:
+    """The themes that run through the files and each file's share of them: ``file_name, topic, share, words``."""
+    return topic_shares(read_text_table(spark, folder, "text_lines"), topics)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from terrace.functions.posts import POST_COLUMNS
 from terrace.operators import mentions as M
-from terrace.operators.ranking import rank_all, rank_within, top_k
+from terrace.operators.influence import influence
+from terrace.operators.ranking import number_rows, rank_all, rank_within, top_k
 from terrace.plans.workspace import run_folder
 from terrace.sources.snapshots import committed_versions, read_latest, write_version
 from terrace.sources.tables import read_table, read_text_table, read_vocabulary
@@ -155,6 +156,17 @@ def top_teams_per_country(spark: SparkSession, folder: str, k: int = 3) -> DataF
     return top.select("country", "rank", "team", "mentions")
 
 
+def influential_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """All accounts that tag teams, ranked by influence: ``rank, user, score, teams, mentions``.
+
+    An account counts for more the more it adds to teams that influential
+    accounts tag too. Ties in the score go to the smaller name.
+    """
+    enriched = _enriched(spark, folder, "user").where(F.col("user").isNotNull())
+    scored = influence(M.mention_counts(enriched, ["user", "team"]))
+    return number_rows(scored, [F.col("score").desc(), F.col("user").asc()]).select("rank", "user", "score", "teams", "mentions")
+
+
 def user_team_affinity(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's most tagged team: ``user, team, mentions, tagged_posts``.
 
