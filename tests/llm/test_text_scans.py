@@ -8,6 +8,7 @@ import random
 import re
 import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
@@ -164,6 +165,32 @@ def test_leaked_items_are_found_and_others_left_alone(spark, make_docs):
     assert decontaminate.benchmark_leaks(make_docs(docs), table.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("n_items", [0, 1, 300])
+def test_search_finds_all_items_that_score_high_enough(n_items):
+    draw = random.Random(n_items)
+    word = lambda: f"w{int(draw.paretovariate(0.5)) % 500}"
+    items = [[word() for _ in range(draw.randint(1, 60))] for _ in range(n_items)]
+    index = decontaminate.ItemIndex([(i, " ".join(words)) for i, words in enumerate(items)])
+    passages = [[word() for _ in range(100)] + draw.choice(items or [[]])[:28] for _ in range(200)]
+    passages = [p + ["unknown"] * (128 - len(p)) for p in passages]
+    mean = sum(map(len, items)) / max(n_items, 1)
+
+    def weights(item):
+        weight = {}
+        for w in set(item):
+            df, tf = sum(w in other for other in items), item.count(w)
+            idf = math.log(1 + (n_items - df + 0.5) / (df + 0.5))
+            weight[w] = idf * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * len(item) / mean))
+        return {w: v / sum(weight.values()) for w, v in weight.items()}
+
+    scores = {(p, i): sum(v for w, v in weight.items() if w in set(passage))
+              for i, weight in enumerate(map(weights, items)) for p, passage in enumerate(passages)}
+    want = {pair: score for pair, score in scores.items() if score >= 0.6}
+    terms = np.array([[index.term.get(w, -1) for w in p] for p in passages])
+    found = {(p, index.parts[part][0]): score for p, part, score in index.search(terms, 0.6)}
+    assert found == pytest.approx(want) and bool(want) == bool(items)
+
+
 def test_items_in_scripts_without_spaces_are_found(spark, make_docs):
     items = ["水在标准大气压下的沸点是多少度？一百度。", "日本で一番高い山は富士山です", "เมืองหลวงของประเทศไทยคือกรุงเทพ"]
     around = ["今天我们去公园散步，", "昨日は友達と映画を見ました。", "วันนี้อากาศดีมาก"]
