@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from terrace.operators import inbox as IB
 from terrace.operators import text as TX
 from terrace.sources.snapshots import committed_numbers
-from terrace.sources.text_files import MAX_FILE_AGE, number_lines, read_lines_stream
+from terrace.sources.text_files import MAX_FILE_AGE, number_lines, read_lines_stream, take_per_batch
 from terrace.streaming.leaderboard import prefer_rocksdb_state, start_with_state_partitions
 
 # Batches between two tables of all current term counts.
@@ -69,13 +69,14 @@ def start_inbox_ingest(
     available_now: bool = False,
     trigger_seconds: float = 10,
     file_name_pattern: str = BASE_NAME,
+    max_bytes: int | None = None,
 ) -> StreamingQuery:
     """Continuously turn newly dropped raw CSV files into typed posts, bad lines set aside.
 
     ``file_name_pattern`` extracts (group 1) the name recorded for a file from its path.
     """
     writer = (
-        read_lines_stream(spark, src, max_files)
+        read_lines_stream(spark, src, max_files, max_bytes)
         .writeStream.foreachBatch(InboxBatchWriter(posts_out, quarantine_out, file_name_pattern))
         .option("checkpointLocation", checkpoint)
     )
@@ -116,6 +117,7 @@ def start_term_stream(
     available_now: bool = False,
     trigger_seconds: float = 10,
     state_partitions: int | None = None,
+    max_bytes: int | None = None,
 ) -> StreamingQuery:
     """Streaming word count of text files landing in ``src``.
 
@@ -124,9 +126,7 @@ def start_term_stream(
     """
     prefer_rocksdb_state(spark)
     lines = spark.readStream.option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE)
-    if max_files is not None:
-        lines = lines.option("maxFilesPerTrigger", max_files)
-    counts = TX.term_frequencies(lines.text(src), "value")
+    counts = TX.term_frequencies(take_per_batch(lines, max_files, max_bytes).text(src), "value")
     writer = (
         counts.writeStream.outputMode("update")
         .foreachBatch(ChangedCountsWriter(out))
