@@ -7,22 +7,26 @@ batch ``n`` holds every (team, country) key mentioned in batches ``0..n``.
 Instead of re-aggregating all earlier posts for every batch, the job counts
 each batch's delta once, turns deltas into running totals per key, and spreads
 each running total over the batches until the key changes again. This is done
-in blocks of batches, so that a key in very many batches is spread over tasks.
-Rankings are then numbered per batch (``partitionBy(batch_id)``).
+in blocks of batches: only the deltas and each block's starting totals are
+shuffled, and the task that has a block ranks all of its batches. The rankings
+themselves, by far the largest table, never move.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrace.operators import mentions as M
-from terrace.operators.ranking import attach_row, number_rows, rank_within
+from terrace.operators.ranking import attach_row, number_rows
 from terrace.plans.workspace import run_folder
 from terrace.sources.tables import read_table, read_text_table, read_vocabulary
 
 KEYS = ["team", "country"]
-BLOCK_BATCHES = 1000
+BLOCK_BATCHES = 100
+RANKINGS = "batch_id long, rank long, team string, country string, mentions long, previous_rank long"
 
 
 def file_batches(listing: DataFrame) -> DataFrame:
@@ -48,9 +52,39 @@ def _running_totals(changes: DataFrame, keys: list[str], until: Column) -> DataF
     return running.select(*keys, F.explode(F.sequence("step", "_to")).alias("step"), "mentions")
 
 
+def _rank_block(changes: pa.Table, block: int) -> pa.Table:
+    """Every ranking of one block of batches from its ``changes``.
+
+    A change without a ``step`` is a total from before the block.
+    """
+    cells = changes.to_pydict()
+    first, last = cells["_block"][0] * block, cells["_last"][0]
+    named = list(zip(*(cells[k] for k in KEYS)))
+    # Spark's ascending order: nulls first, then by code point.
+    keys = sorted(set(named), key=lambda key: [(part is not None, part or "") for part in key])
+    place = {key: i for i, key in enumerate(keys)}
+    # Row 0 holds the totals before the block, row n those after its n-th batch.
+    totals = np.zeros((min(last - first + 1, block) + 1, len(keys)), dtype=np.int64)
+    rows = [0 if step is None else step - first + 1 for step in cells["step"]]
+    np.add.at(totals, (rows, [place[key] for key in named]), cells["mentions"])
+    totals = totals.cumsum(axis=0)
+    ranks = np.empty_like(totals)
+    np.put_along_axis(ranks, np.argsort(-totals, axis=1, kind="stable"), np.arange(1, len(keys) + 1)[None, :], axis=1)
+    batch, key = np.nonzero(totals[1:])
+    columns = {
+        "batch_id": pa.array(first + batch),
+        "rank": pa.array(ranks[batch + 1, key]),
+        **{name: pa.array([k[i] for k in keys], pa.string()).take(pa.array(key)) for i, name in enumerate(KEYS)},
+        "mentions": pa.array(totals[batch + 1, key]),
+        "previous_rank": pa.array(ranks[batch, key], mask=totals[batch, key] == 0),
+    }
+    return pa.table(columns)
+
+
 def cumulative_rankings(deltas: DataFrame, last_batch: DataFrame, block: int = BLOCK_BATCHES) -> DataFrame:
     """Rankings after every batch from per-batch deltas ``batch_id, team, country, mentions``.
 
+    Adds each key's ``previous_rank``, null if it was not in the ranking before.
     ``last_batch`` is a one-row table holding the highest ``batch_id``. Each
     block of ``block`` batches starts from the totals of the blocks before it.
     """
@@ -59,18 +93,16 @@ def cumulative_rankings(deltas: DataFrame, last_batch: DataFrame, block: int = B
     block_of = lambda step: F.floor(F.col(step) / block)
     per_block = changes.groupBy(*keys, block_of("step").alias("step")).agg(F.sum("mentions").alias("mentions"))
     totals = _running_totals(per_block, keys, block_of("_last"))
-    carried = totals.select(*keys, ((F.col("step") + 1) * block).alias("step"), "mentions").where("step <= _last")
-    # A block's first batch may also change the total that it starts from.
-    changes = changes.unionByName(carried).groupBy(*keys, "step").agg(F.sum("mentions").alias("mentions"))
-    changes = changes.withColumn("_block", block_of("step"))
-    block_end = F.least(F.col("_last"), (F.col("_block") + 1) * block - 1)
-    ranked = _running_totals(changes, [*keys, "_block"], block_end).withColumnRenamed("step", "batch_id")
-    order = [F.col("mentions").desc(), F.col("team").asc(), F.col("country").asc()]
-    return rank_within(ranked, ["batch_id"], order).select("batch_id", "rank", *KEYS, "mentions")
+    carried = totals.select(*keys, F.lit(None).cast("long").alias("step"), "mentions", (F.col("step") + 1).alias("_block"))
+    in_blocks = changes.withColumn("_block", block_of("step")).unionByName(carried.where(F.col("_block") <= block_of("_last")))
+    # A stated number of tasks, as adaptive execution would go by the few bytes read, not the many written.
+    spark = deltas.sparkSession
+    tasks = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return in_blocks.repartition(tasks, "_block").groupBy("_block").applyInArrow(lambda rows: _rank_block(rows, block), RANKINGS)
 
 
 def rankings_per_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Rankings after each listed file: ``batch_id, rank, team, country, mentions``."""
+    """Rankings after each listed file: ``batch_id, rank, team, country, mentions, previous_rank``."""
     vocab = read_vocabulary(spark, folder)
     listing = read_table(spark, folder, "drop_files")
     batches = file_batches(listing)
@@ -94,7 +126,7 @@ def publish_rankings(rankings: DataFrame, out: str) -> None:
 def batch_rankings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Publish every batch's ranking to ``out`` and return the published table."""
     target = out or run_folder(spark, "rankings")
-    publish_rankings(rankings_per_batch(spark, folder), target)
+    publish_rankings(rankings_per_batch(spark, folder).drop("previous_rank"), target)
     published = spark.read.parquet(target)
     return published.select(F.col("batch_id").cast("long").alias("batch_id"), "rank", *KEYS, "mentions")
 
@@ -103,13 +135,7 @@ def rank_movement(spark: SparkSession, folder: str) -> DataFrame:
     """How each key moved between consecutive rankings: ``batch_id, team, country, rank, previous_rank, movement``.
 
     A key, once mentioned, is in every later ranking, so its previous row is
-    that of batch ``n-1``. Each row is given to its own batch and to the next
-    one, where it meets the key's new row in a single grouping.
+    that of batch ``n-1``.
     """
-    ranked = rankings_per_batch(spark, folder)
-    none = F.lit(None).cast("long")
-    own = F.struct("batch_id", F.col("rank").alias("rank"), none.alias("previous_rank"))
-    following = F.struct((F.col("batch_id") + 1).alias("batch_id"), none.alias("rank"), F.col("rank").alias("previous_rank"))
-    met = ranked.select(*KEYS, F.inline(F.array(own, following))).groupBy("batch_id", *KEYS)
-    out = met.agg(F.max("rank").alias("rank"), F.max("previous_rank").alias("previous_rank")).where("rank IS NOT NULL")
-    return out.withColumn("movement", F.col("previous_rank") - F.col("rank"))
+    ranked = rankings_per_batch(spark, folder).select("batch_id", *KEYS, "rank", "previous_rank")
+    return ranked.withColumn("movement", F.col("previous_rank") - F.col("rank"))

@@ -50,3 +50,15 @@ def test_totals_carry_over_blocks_of_batches(spark):
     got = {(r.batch_id, r.team): r.mentions for r in rankings.cumulative_rankings(deltas, last, block=3).collect()}
     totals = {(b, t): sum(n for at, team, n in changes if team == t and at <= b) for b in range(11) for t in "AB"}
     assert got == {k: n for k, n in totals.items() if n}
+
+
+def test_previous_rank_carries_over_blocks_without_moving_rankings(spark):
+    changes = [(0, "A", 1), (2, "A", 2), (3, "B", 9), (4, None, 3), (9, "A", 50)]
+    deltas = spark.createDataFrame([(b, t, "XX", n) for b, t, n in changes], "batch_id long, team string, country string, mentions long")
+    ranked = rankings.cumulative_rankings(deltas, spark.createDataFrame([(10,)], "_last long"), block=3)
+    got = {(r.batch_id, r.team): (r["rank"], r.previous_rank) for r in ranked.collect()}
+    assert [got[b, "A"] for b in (0, 1, 2, 3, 4, 9, 10)] == [(1, None), (1, 1), (1, 1), (2, 1), (3, 2), (1, 3), (1, 1)]
+    assert [got[b, "B"] for b in (3, 4, 9, 10)] == [(1, None), (1, 1), (2, 1), (2, 2)]
+    assert [got[b, None] for b in (4, 9)] == [(2, None), (3, 2)]
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("FlatMapGroupsInArrow") < plan.index("Exchange")
