@@ -28,7 +28,8 @@ def missing_files(listed: DataFrame, arrivals: DataFrame, wait_seconds: int = WA
     delay, wait = f"{delay_seconds} seconds", F.expr(f"INTERVAL {wait_seconds} SECONDS")
     left = listed.withColumn("_listed_at", at("modified_at")).withWatermark("_listed_at", delay)
     right = arrivals.select(F.col("file_name").alias("_delivered"), at("arrived_at").alias("_arrived_at"))
-    right = right.withWatermark("_arrived_at", delay)
+    # Posts that arrive together say the same of their file: the join remembers them once.
+    right = right.withWatermark("_arrived_at", delay).dropDuplicates(["_delivered", "_arrived_at"])
     in_time = F.col("_arrived_at").between(F.col("_listed_at"), F.col("_listed_at") + wait)
     joined = left.join(right, (F.col("file_name") == F.col("_delivered")) & in_time, "left_outer")
     return joined.where(F.col("_delivered").isNull()).select(*listed.columns)

@@ -29,3 +29,18 @@ def test_files_without_posts_in_time_are_written_once(spark, scratch):
         assert query.awaitTermination(120)
     found = spark.read.schema("file_name string, modified_at timestamp_ntz").parquet(f"{scratch}/out/*").collect()
     assert sorted(map(tuple, found)) == [(f, at(LISTED[f])) for f in ("late", "never", "too early")]
+
+
+def test_posts_that_arrive_together_are_remembered_once(spark, scratch):
+    posts = [("a", DAY)] * 300 + [("b", DAY + timedelta(hours=0.1))] * 200
+    tables = {
+        "listed": ([("a", DAY), ("b", DAY)], "file_name string, modified_at timestamp_ntz"),
+        "arrived": (posts, "file_name string, arrived_at timestamp_ntz"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/{name}.parquet")
+    streams = [read_table_stream(spark, scratch, name) for name in tables]
+    query = start_missing_file_alerts(*streams, f"{scratch}/out", f"{scratch}/ckpt", available_now=True, state_partitions=2)
+    assert query.awaitTermination(120)
+    kept = [sum(op.numRowsTotal for op in p.stateOperators) for p in query.recentProgress]
+    assert 0 < max(kept) <= 6
