@@ -40,8 +40,11 @@ def rank_when_posted(spark: SparkSession, folder: str) -> DataFrame:
     mentions = mentions.select("file_name", "id", *KEYS, F.explode(valid_post_times("timestamp")).alias("t"))
     listing = read_table(spark, folder, "drop_files")
     published = listing.join(file_batches(listing), "file_name").select(utc_micros_of_local("modified_at").alias("t"), "batch_id")
-    ranks = staged(rankings_per_batch(spark, folder).select("batch_id", *KEYS, "rank"), "ranks")
-    seen = last_before(mentions, published, "t", "batch_id").join(ranks, ["batch_id", *KEYS], "left")
+    seen = staged(last_before(mentions, published, "t", "batch_id"), "seen_rankings")
+    # The rankings hold every key after every file, many times the mentions: only the ranks that were seen are kept.
+    asked = seen.select("batch_id", *KEYS).where("batch_id IS NOT NULL").distinct()
+    ranks = staged(rankings_per_batch(spark, folder, asked).select("batch_id", *KEYS, "rank"), "ranks")
+    seen = seen.join(ranks, ["batch_id", *KEYS], "left")
     return seen.select("file_name", "id", F.timestamp_micros("t").alias("posted_at"), *KEYS, "rank")
 
 

@@ -26,7 +26,15 @@ from terrace.sources.tables import read_table, read_text_table, read_vocabulary
 
 KEYS = ["team", "country"]
 BLOCK_BATCHES = 100
-RANKINGS = "batch_id long, rank long, team string, country string, mentions long, previous_rank long"
+RANKING_TYPES = {
+    "batch_id": pa.int64(),
+    "rank": pa.int64(),
+    "team": pa.string(),
+    "country": pa.string(),
+    "mentions": pa.int64(),
+    "previous_rank": pa.int64(),
+}
+RANKINGS = ", ".join(f"{name} {'string' if kind == pa.string() else 'long'}" for name, kind in RANKING_TYPES.items())
 
 
 def file_batches(listing: DataFrame) -> DataFrame:
@@ -81,12 +89,25 @@ def _rank_block(changes: pa.Table, block: int) -> pa.Table:
     return pa.table(columns)
 
 
-def cumulative_rankings(deltas: DataFrame, last_batch: DataFrame, block: int = BLOCK_BATCHES) -> DataFrame:
+def _wanted_ranks(changes: pa.Table, wanted: pa.Table, block: int) -> pa.Table:
+    """The rows of one block's rankings that ``wanted`` names."""
+    if not changes.num_rows or not wanted.num_rows:
+        return pa.table({name: pa.array([], kind) for name, kind in RANKING_TYPES.items()})
+    ranked = _rank_block(changes, block)
+    found = ranked.join(wanted.select(["batch_id", *KEYS]), ["batch_id", *KEYS], join_type="left semi")
+    return found.select(ranked.column_names)
+
+
+def cumulative_rankings(
+    deltas: DataFrame, last_batch: DataFrame, block: int = BLOCK_BATCHES, wanted: DataFrame | None = None
+) -> DataFrame:
     """Rankings after every batch from per-batch deltas ``batch_id, team, country, mentions``.
 
     Adds each key's ``previous_rank``, null if it was not in the ranking before.
     ``last_batch`` is a one-row table holding the highest ``batch_id``. Each
     block of ``block`` batches starts from the totals of the blocks before it.
+    With ``wanted``, distinct ``batch_id, team, country``, only those rows of the
+    rankings leave their task.
     """
     keys = [*KEYS, "_last"]
     changes = attach_row(deltas, last_batch).select(*keys, F.col("batch_id").alias("step"), "mentions")
@@ -98,11 +119,18 @@ def cumulative_rankings(deltas: DataFrame, last_batch: DataFrame, block: int = B
     # A stated number of tasks, as adaptive execution would go by the few bytes read, not the many written.
     spark = deltas.sparkSession
     tasks = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return in_blocks.repartition(tasks, "_block").groupBy("_block").applyInArrow(lambda rows: _rank_block(rows, block), RANKINGS)
+    blocks = in_blocks.repartition(tasks, "_block").groupBy("_block")
+    if wanted is None:
+        return blocks.applyInArrow(lambda rows: _rank_block(rows, block), RANKINGS)
+    asked = wanted.select("batch_id", *KEYS, block_of("batch_id").alias("_block")).repartition(tasks, "_block")
+    return blocks.cogroup(asked.groupBy("_block")).applyInArrow(lambda rows, named: _wanted_ranks(rows, named, block), RANKINGS)
 
 
-def rankings_per_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Rankings after each listed file: ``batch_id, rank, team, country, mentions, previous_rank``."""
+def rankings_per_batch(spark: SparkSession, folder: str, wanted: DataFrame | None = None) -> DataFrame:
+    """Rankings after each listed file: ``batch_id, rank, team, country, mentions, previous_rank``.
+
+    With ``wanted``, distinct ``batch_id, team, country``, only the rows it names.
+    """
     vocab = read_vocabulary(spark, folder)
     listing = read_table(spark, folder, "drop_files")
     batches = file_batches(listing)
@@ -110,7 +138,7 @@ def rankings_per_batch(spark: SparkSession, folder: str) -> DataFrame:
     counts = M.mention_counts(M.enrich_posts(posts, vocab), ["file_name", *KEYS])
     deltas = counts.join(batches, "file_name").select("batch_id", *KEYS, "mentions")
     last = batches.agg(F.max("batch_id").alias("_last"))
-    return cumulative_rankings(deltas, last)
+    return cumulative_rankings(deltas, last, wanted=wanted)
 
 
 def publish_rankings(rankings: DataFrame, out: str) -> None:

@@ -62,3 +62,13 @@ def test_previous_rank_carries_over_blocks_without_moving_rankings(spark):
     assert [got[b, None] for b in (4, 9)] == [(2, None), (3, 2)]
     plan = ranked._jdf.queryExecution().executedPlan().toString()
     assert plan.index("FlatMapGroupsInArrow") < plan.index("Exchange")
+
+
+def test_only_the_wanted_ranks_are_returned(spark):
+    changes = [(0, "A", 1), (2, "A", 2), (3, "B", 9), (9, "A", 50)]
+    deltas = spark.createDataFrame([(b, t, "XX", n) for b, t, n in changes], "batch_id long, team string, country string, mentions long")
+    # B isn't in the ranking yet after batch 1, and C never is.
+    wanted = [(1, "A", "XX"), (1, "B", "XX"), (4, "A", "XX"), (10, "B", "XX"), (10, "C", "XX")]
+    wanted = spark.createDataFrame(wanted, "batch_id long, team string, country string")
+    ranked = rankings.cumulative_rankings(deltas, spark.createDataFrame([(10,)], "_last long"), block=3, wanted=wanted)
+    assert {(r.batch_id, r.team, r["rank"]) for r in ranked.collect()} == {(1, "A", 1), (4, "A", 2), (10, "B", 2)}
