@@ -142,13 +142,18 @@ def rankings_per_batch(spark: SparkSession, folder: str, wanted: DataFrame | Non
 
 
 def publish_rankings(rankings: DataFrame, out: str) -> None:
-    """Write rankings partitioned by ``batch_id``; rewriting a batch replaces its partition."""
-    (
-        rankings.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(out)
-    )
+    """Write rankings partitioned by ``batch_id``; rewriting a batch replaces its partition.
+
+    Replacing partitions moves them one by one on the driver. A new table has
+    none to replace, so there each task puts its own partitions in place.
+    """
+    spark = rankings.sparkSession
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(out)
+    writer = rankings.write.partitionBy("batch_id")
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(out)
+    else:
+        writer.option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(out)
 
 
 def batch_rankings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
