@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 
 from terrace.operators.influence import PASSED_ON, influence
-from terrace.operators.topics import PASSAGE_LINES, topic_shares
+from terrace.operators.topics import PASSAGE_LINES, fit_themes, topic_shares
 
 LINES = "file_name string, line_no int, value string"
 COUNTS = "user string, team string, mentions long"
@@ -39,6 +39,15 @@ def test_files_belong_to_the_themes_of_their_words(spark):
     assert shares["mixed"][topic_of[0]] == pytest.approx(0.75, abs=0.05)
 
 
+def test_themes_hold_the_shares_of_their_words(spark):
+    counts = spark.createDataFrame([([0, 1], [3.0, 1.0]), ([2, 3], [1.0, 2.0])] * 200, "words array<int>, counts array<double>")
+    themes = fit_themes(counts.repartition(4), words=5, topics=2, passes=20, seed=1)
+    assert themes.sum(axis=0) == pytest.approx([1, 1])
+    first = themes[0].argmax()
+    assert themes[:, first] == pytest.approx([0.75, 0.25, 0, 0, 0], abs=0.001)
+    assert themes[:, 1 - first] == pytest.approx([0, 0, 1 / 3, 2 / 3, 0], abs=0.001)
+
+
 @pytest.mark.parametrize("rows", [[], [("a", 1, None)], [("a", 1, "only one passage")]])
 def test_texts_without_telling_words_have_no_themes(spark, rows):
     assert topic_shares(spark.createDataFrame(rows, LINES)).collect() == []
